@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 from liftlog import schemas
 from liftlog.functions import expressions as X
 
-EMPTY_SETS = F.array().cast(schemas.EXERCISE_ENTRY["sets"].dataType)
-EMPTY_EXERCISES = F.array().cast(schemas.WORKOUT_ENTRY["exercises"].dataType)
+
+
+def _empty_sets() -> Column:
+    return F.array().cast(schemas.EXERCISE_ENTRY["sets"].dataType)
+
+
+def _empty_exercises() -> Column:
+    return F.array().cast(schemas.WORKOUT_ENTRY["exercises"].dataType)
 
 
 def decode_body(body: Column) -> Column:
@@ -61,10 +67,10 @@ def chosen_fetches(pages: DataFrame) -> DataFrame:
 def normalized_exercises(exercises: Column) -> Column:
     """Exercises in payload order; an absent exercises or sets array is empty."""
     return F.transform(
-        F.coalesce(exercises, EMPTY_EXERCISES),
+        F.coalesce(exercises, _empty_exercises()),
         lambda e: F.struct(e["index"].alias("index"), e["title"].alias("title"),
                            e["notes"].alias("notes"),
-                           F.coalesce(e["sets"], EMPTY_SETS).alias("sets")))
+                           F.coalesce(e["sets"], _empty_sets()).alias("sets")))
 
 
 def decoded_workouts(pages: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
