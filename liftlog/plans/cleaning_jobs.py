@@ -75,3 +75,13 @@ def type_volume_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     clean = C.clean_sets(_set_log(spark, folder))
     return (clean.groupBy("workout_type")
                  .agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total_volume")))
+
+
+def weight_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (exercise, weight value) of the raw set log; NaN reads as null.
+
+    Every per-exercise statistic of cleaning is computed from this table.
+    """
+    return (C.weight_histogram(_set_log(spark, folder))
+             .withColumnRenamed("weight", "set_weight_lbs")
+             .withColumnRenamed("n", "rows"))
