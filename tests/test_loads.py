@@ -86,3 +86,16 @@ def test_csv_round_trip(spark, scratch_dir):
     assert csv_backup.latest_backup(spark, root) == newer
     assert csv_backup.export_csv(df.limit(0), root) is None
     assert csv_backup.latest_backup(spark, root) == newer
+
+
+def test_every_join_strategy_gives_the_same_rows(spark, tiny_dir):
+    stored = tables.read_stored_sets(spark, tiny_dir)
+    batch = store.first_per_key(
+        load_jobs.C.clean_sets(tables.read_set_log(spark, tiny_dir)).select(*schemas.STORED_COLUMNS))
+    n = batch.count()
+    small = store.unseen_rows(batch, stored, batch_rows=n)
+    by_ids = store.unseen_rows(batch, stored, batch_rows=store.BROADCAST_BATCH_ROWS + 1, batch_workouts=10)
+    full = store.unseen_rows(batch, stored)
+    rows = [sorted(tuple(r) for r in df.collect()) for df in (small, by_ids, full)]
+    assert rows[0] == rows[1] == rows[2]
+    assert 0 < len(rows[0]) < n
