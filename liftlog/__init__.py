@@ -6,7 +6,8 @@ z-scores), loads them idempotently into a stored table in batch or as a
 stream, and builds dashboard, profiling and data-quality reports.
 
 Every operator takes and returns DataFrames or Columns so that Catalyst plans
-the whole job; nothing is collected to the driver inside the library.
+the whole job; the library never collects data rows to the driver, only a few
+scalars such as run ids and counts.
 """
 
 __version__ = "0.1.0"
