@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlog.llm import bpe, line_dedup, packing, simhash, toxicity, warc
+from liftlog.llm import bpe, line_dedup, main_text, nearest, packing, simhash, toxicity, warc
 from liftlog.llm.staging import staged
 from liftlog.session import new_workspace
 
@@ -60,3 +60,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that repeat earlier ones."""
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest.nearest(vectors, F.col("id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.fit(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
