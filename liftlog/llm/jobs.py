@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlog.llm import bpe, line_dedup, main_text, nearest, packing, simhash, toxicity, warc
+from liftlog.llm import bpe, line_dedup, main_text, nearest, packing, simhash, suffix_dedup, toxicity, warc
 from liftlog.llm.staging import staged
 from liftlog.session import new_workspace
 
@@ -73,3 +73,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     texts = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.fit(pages)).alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    kept = suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
