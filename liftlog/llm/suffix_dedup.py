@@ -28,7 +28,7 @@ GRAM = 16
 #: Bits that note which keys more than one document uses: 32 MB whatever the size of the input.
 #: A bit that two keys share lets needless text through to the shards, never too little.
 FILTER_BITS = 1 << 28
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 SPANS = "doc_id long, start long, end long"
 
 
