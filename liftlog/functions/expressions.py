@@ -55,10 +55,12 @@ def parse_utc(c) -> Column:
     """ISO 8601 text to a UTC instant without a zone.
 
     An offset such as ``-05:00`` or ``Z`` is applied; text without one is
-    taken as UTC. Null, empty, impossible or wordy text gives null. Relies on
-    the UTC session zone that ``ensure_session_defaults`` sets.
+    taken as UTC. Null, empty, impossible or wordy text gives null, and so does
+    a time without a date. Relies on the UTC session zone that
+    ``ensure_session_defaults`` sets.
     """
-    return _col(c).try_cast("timestamp").cast("timestamp_ntz")
+    dated = ~_col(c).rlike(r"^\s*(T|\d{1,2}:)")
+    return F.when(dated, _col(c).try_cast("timestamp")).cast("timestamp_ntz")
 
 
 def parse_wall_clock(c) -> Column:

@@ -205,3 +205,10 @@ def test_nested_page_flatten(spark):
     assert [(r.set_index, r.set_weight_lbs, r.set_reps) for r in sets] == [(0, 99.22, 10), (1, None, 8), (5, 0.0, None)]
     reasons = {r.fetch_id: r.reason for r in P.classify_fetches(pages).collect()}
     assert reasons == {1: None, 2: "malformed", 3: "status", 4: "status"}
+
+
+def test_time_without_a_date_is_no_timestamp(spark):
+    from liftlog.functions.expressions import parse_utc
+    texts = ["10:00:00", "T10:00", " 7:05", "2024-03-01T10:00:00Z", "2024-03-01 10:00", "2024-03-01"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_utc("t").alias("u")).collect()
+    assert [r.u is None for r in rows] == [True, True, True, False, False, False]
