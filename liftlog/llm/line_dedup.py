@@ -39,8 +39,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     windows = staged(found.select("doc_id", "line", "hash.h0", "hash.h1"), "line-windows")
     first = windows.groupBy("h0", "h1").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(first, ["h0", "h1"]).where(F.struct("doc_id", "line") > F.col("first"))
-    starts = F.collect_set("line")
-    covered = later.groupBy("doc_id").agg(F.array_distinct(F.concat(*[F.transform(starts, lambda i, k=k: i + k) for k in range(WINDOW)])).alias("_covered"))
+    lines_of = lambda start: F.sequence(start, start + (WINDOW - 1))
+    covered = later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.transform(F.collect_set("line"), lines_of))).alias("_covered"))
     rows = documents.drop("n_lines", "n_removed").join(staged(covered, "covered-lines"), "doc_id", "left").withColumn("_lines", lines)
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_covered")
     kept = F.concat_ws("\n", F.transform(left, lambda i: F.get("_lines", i)))
