@@ -11,10 +11,10 @@ single aggregation whose partial step runs before the shuffle, and the
 shuffle key includes the weight, so an exercise holding a third of all rows is
 spread over many tasks and arrives as a few distinct weights. Means,
 quartiles, fences and deviations are then exact computations on that
-histogram, and the raw rows are read once more and joined to a table with one
-row per exercise (broadcast by adaptive execution when its measured size
-allows). A window partitioned by exercise would instead put every row of the
-most popular exercise into a single task.
+histogram. They are written as a table with one row per exercise, so Spark
+knows their size and joins the raw rows to them without shuffling those rows. A
+window partitioned by exercise would instead put every row of the most popular
+exercise into a single task.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlog.functions import expressions as X
+from liftlog.session import new_workspace
 
 WEIGHT = "set_weight_lbs"
 EXERCISE = "exercise_title"
@@ -126,6 +127,17 @@ def exercise_statistics(df: DataFrame, weight: str = WEIGHT, by: str = EXERCISE,
                 .join(scores, by, "left"))
 
 
+def saved(stats: DataFrame) -> DataFrame:
+    """Per-group statistics written to the working folder and read back.
+
+    A tree of joins has no size that Spark could know; a written table has.
+    """
+    spark = stats.sparkSession
+    path = new_workspace(spark, "exercise-statistics")
+    stats.write.parquet(path)
+    return spark.read.schema(stats.schema).parquet(path)
+
+
 def with_statistics(df: DataFrame, stats: DataFrame, by: str = EXERCISE) -> DataFrame:
     """Attach the per-group statistics to each row (a many-to-one join)."""
     return df.join(stats, by, "left")
@@ -146,7 +158,7 @@ def impute_weights(df: DataFrame, weight: str = WEIGHT, by: str = EXERCISE,
     column, true where the weight was filled.
     """
     if stats is None:
-        stats = fill_statistics(weight_histogram(df, weight, by), by)
+        stats = saved(fill_statistics(weight_histogram(df, weight, by), by))
     cols = df.columns
     joined = df.join(stats.select(by, "fill_weight"), by, "left")
     missing = X.missing_to_null(weight).isNull()
@@ -182,7 +194,7 @@ def clean_sets(raw: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     use only the survivors.
     """
     if stats is None:
-        stats = exercise_statistics(raw)
+        stats = saved(exercise_statistics(raw))
     rows = with_statistics(raw, stats)
     w = filled_weight()
     start = X.parse_utc("start_time")
@@ -219,7 +231,7 @@ def fence_report(raw: DataFrame, stats: DataFrame | None = None) -> DataFrame:
 def weight_outliers(raw: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Filled rows outside their exercise's fences, with the fences."""
     if stats is None:
-        stats = exercise_statistics(raw)
+        stats = saved(exercise_statistics(raw))
     rows = with_statistics(raw, stats)
     w = filled_weight()
     missing = X.missing_to_null(WEIGHT).isNull()
@@ -232,7 +244,7 @@ def weight_outliers(raw: DataFrame, stats: DataFrame | None = None) -> DataFrame
 def weight_zscores(raw: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Per surviving row: its identity, filled weight and z-score."""
     if stats is None:
-        stats = exercise_statistics(raw)
+        stats = saved(exercise_statistics(raw))
     rows = with_statistics(raw, stats)
     w = filled_weight()
     return (rows.where(w.isNotNull() & within_fences(w))

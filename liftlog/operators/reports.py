@@ -113,7 +113,7 @@ def period_counts(stored: DataFrame, as_of, days: int = PERIOD_DAYS) -> DataFram
     cut = F.date_sub(d, days).cast("timestamp_ntz")
     prev = F.date_sub(d, 2 * days).cast("timestamp_ntz")
     st = F.col("start_time")
-    return stored.agg(
+    return stored.where(st >= prev).agg(
         F.count_distinct(F.when(st >= cut, F.col("workout_id"))).alias("past_month"),
         F.count_distinct(F.when((st >= prev) & (st <= cut), F.col("workout_id")))
          .alias("prev_month"))

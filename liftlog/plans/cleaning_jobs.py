@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.operators import cleaning as C
+from liftlog.operators import weights as W
 from liftlog.session import ensure_session_defaults, new_workspace
 from liftlog.sources import tables
 
@@ -85,3 +86,8 @@ def weight_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return (C.weight_histogram(_set_log(spark, folder))
              .withColumnRenamed("weight", "set_weight_lbs")
              .withColumnRenamed("n", "rows"))
+
+
+def exercise_weight_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exercise, how often each weight was logged, for spotting typo weights."""
+    return W.weight_distribution(_set_log(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.operators import cleaning as C
+from liftlog.operators import weights as W
 from liftlog.session import ensure_session_defaults, new_workspace
 from liftlog.sources import csv_backup, store, tables
 
@@ -28,6 +29,12 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return store.key_collisions(C.clean_sets(tables.read_set_log(spark, folder)))
 
 
+def personal_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Workouts in which an exercise was done with more weight than ever before."""
+    ensure_session_defaults(spark)
+    return W.personal_records(tables.read_stored_sets(spark, folder))
+
+
 def export_stored_csv(spark: SparkSession, folder: str, backup_root: str | None = None) -> DataFrame:
     """Back up the stored table as a CSV folder and return the rows read back."""
     ensure_session_defaults(spark)

@@ -54,14 +54,14 @@ def chosen_fetches(pages: DataFrame) -> DataFrame:
 
     Partitioned by (run, page), so no group holds more than the few retries of
     one page; the row_number filter becomes a group limit that trims rows
-    before the shuffle.
+    before the shuffle. Usable fetches rank first and the others go after the
+    ranking: a filter before it would parse each body a second time.
     """
-    usable = classify_fetches(pages).where("usable")
     order = Window.partitionBy("run_id", "page").orderBy(
-        F.col("fetched_at").desc_nulls_last(), F.col("fetch_id").desc())
-    return (usable.withColumn("_rank", F.row_number().over(order))
-                  .where(F.col("_rank") == 1)
-                  .drop("_rank"))
+        F.col("usable").desc(), F.col("fetched_at").desc_nulls_last(), F.col("fetch_id").desc())
+    return (classify_fetches(pages).withColumn("_rank", F.row_number().over(order))
+            .where((F.col("_rank") == 1) & F.col("usable"))
+            .drop("_rank"))
 
 
 def normalized_exercises(exercises: Column) -> Column:

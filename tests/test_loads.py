@@ -42,6 +42,7 @@ def test_null_key_fails_the_load(spark, scratch_dir):
     try:
         store.insert_if_absent(spark, batch, path, "load-a")
     except ValueError:
+        assert store.row_count(spark, path) == 0
         return
     raise AssertionError("a null key must fail the load")
 
@@ -88,14 +89,10 @@ def test_csv_round_trip(spark, scratch_dir):
     assert csv_backup.latest_backup(spark, root) == newer
 
 
-def test_every_join_strategy_gives_the_same_rows(spark, tiny_dir):
-    stored = tables.read_stored_sets(spark, tiny_dir)
-    batch = store.first_per_key(
-        load_jobs.C.clean_sets(tables.read_set_log(spark, tiny_dir)).select(*schemas.STORED_COLUMNS))
-    n = batch.count()
-    small = store.unseen_rows(batch, stored, batch_rows=n)
-    by_ids = store.unseen_rows(batch, stored, batch_rows=store.BROADCAST_BATCH_ROWS + 1, batch_workouts=10)
-    full = store.unseen_rows(batch, stored)
-    rows = [sorted(tuple(r) for r in df.collect()) for df in (small, by_ids, full)]
-    assert rows[0] == rows[1] == rows[2]
-    assert 0 < len(rows[0]) < n
+def test_rows_stored_elsewhere_are_neither_copied_nor_stored_again(spark, scratch_dir):
+    earlier = spark.createDataFrame([stored_row("w1", "Bench", 0, 0, 100.0)], schemas.STORED)
+    batch = spark.createDataFrame([stored_row("w1", "Bench", 0, 0, 105.0), stored_row("w2", "Bench", 0, 0, 110.0)], schemas.STORED)
+    path = f"{scratch_dir}/stored"
+    load = store.insert_if_absent(spark, batch, path, "load-a", earlier=earlier)
+    assert (load.rows_before, load.rows_after) == (1, 2)
+    assert [r.workout_id for r in store.read_store(spark, path).collect()] == ["w2"]

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from liftlog import schemas
 from liftlog.operators import cleaning as C
 from liftlog.operators import reports as R
+from liftlog.sources import pages as P
 from liftlog.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -45,6 +46,29 @@ def test_histogram_shuffles_on_exercise_and_weight(spark, tiny_dir):
     assert "hashpartitioning(exercise_title" in plan and "_groupingexpression" in plan
 
 
+def test_cleaning_does_not_shuffle_set_rows_by_exercise(spark, tiny_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    raw = tables.read_set_log(spark, tiny_dir)
+    raw = raw.crossJoin(spark.range(1000)).drop("id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    try:
+        for df in (C.clean_sets(raw), C.impute_weights(raw), C.weight_outliers(raw), C.weight_zscores(raw)):
+            plan = plan_text(df)
+            assert "BroadcastHashJoin" in plan and "hashpartitioning(exercise_title" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_each_page_body_is_parsed_once(spark, tiny_dir):
+    plan = P.decoded_workouts(tables.read_workout_pages(spark, tiny_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_period_filter_reaches_the_scan(spark, tiny_dir):
+    plan = plan_text(R.period_counts(tables.read_stored_sets(spark, tiny_dir), dt.date(2025, 3, 31)))
+    assert "GreaterThanOrEqual(start_time,2025-01-30" in plan
+
+
 weights = st.one_of(st.none(), st.floats(min_value=0, max_value=500, allow_nan=False).map(lambda x: round(x, 2)))
 
 
