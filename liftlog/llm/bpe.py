@@ -212,7 +212,7 @@ def encode(text: Column, vocabulary: str) -> Column:
 
 
 def decode(ids: Column, vocabulary: str) -> Column:
-    """The vocabulary's strings for an array of ids, joined by single spaces."""
+    """The vocabulary's strings for an array of ids, joined by single spaces; null counts as empty."""
     @F.pandas_udf("string")
     def text(batch: pd.Series) -> pd.Series:
         used = encoder(vocabulary)
@@ -221,4 +221,5 @@ def decode(ids: Column, vocabulary: str) -> Column:
             used.names = np.array([names.get(i, "") for i in range(max(names) + 1)], dtype=object)
         return pd.Series([" ".join(used.names[x]) if len(x) else "" for x in batch], dtype=object)
 
-    return text(ids)
+    # Apart from what makes the ids: Spark would chain the two functions and encode every text again.
+    return text(F.coalesce(ids, F.array().cast("array<int>")))
