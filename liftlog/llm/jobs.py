@@ -42,7 +42,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document; a third of the ids, by checksum, never teaches the model."""
+    """Score every document; the labels of a third of the ids, by checksum, never teach the model."""
     documents = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = toxicity.fit(documents, _table(spark, folder, "labels").where(~held_out))

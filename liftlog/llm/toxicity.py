@@ -15,12 +15,15 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftlog.llm.staging import staged
+
 WORDS = re.compile(r"\w+")
 ORDER = 5
 DISCOUNT = 0.75
@@ -35,48 +38,63 @@ CLASSES = ("toxic_0", "toxic_1", "ordinary_0", "ordinary_1")  # in two halves, e
 
 
 def _letter_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count each letter after the ORDER - 1 letters before it, for each class and half."""
+    """Count each letter after the ORDER - 1 letters before it, in all texts and for each class and half."""
     def table() -> pd.DataFrame:
-        letters = list(set().union(*counts))
-        return pd.DataFrame({"letters": pd.Series(letters, dtype="str"), **{k: [c[x] for x in letters] for k, c in zip(CLASSES, counts)}})
+        letters = list(set().union(*counts.values()))
+        total = lambda chosen: [sum(c[x] for c in chosen) for x in letters]
+        classes = {k: total([c for kinds, c in counts.items() for kind in kinds if kind == i]) for i, k in enumerate(CLASSES)}
+        return pd.DataFrame({"letters": pd.Series(letters, dtype="str"), "n": total(counts.values()), **classes})
 
-    counts = [Counter() for _ in CLASSES]
+    counts = defaultdict(Counter)  # by the classes that a text is labelled with, mostly one or none
     for frame in frames:
-        words = [Counter() for _ in CLASSES]
-        for text, kind in zip(frame.text, frame.kind):
-            words[kind].update(WORDS.findall(text.lower()))
-        for found, total in zip(words, counts):
+        words = defaultdict(Counter)
+        for text, kinds in zip(frame.text, frame.kinds):
+            words[tuple(kinds)].update(WORDS.findall(text.lower()))
+        for kinds, found in words.items():
+            total = counts[kinds]
             for word, n in found.items():
                 spelled = "^" * (ORDER - 1) + word + "$"
                 for i in range(len(word) + 1):
                     total[spelled[i:i + ORDER]] += n
-        if sum(map(len, counts)) > 500_000:
+        if sum(map(len, counts.values())) > 500_000:
             yield table()
-            counts = [Counter() for _ in CLASSES]
+            counts.clear()
     yield table()
 
 
-def _smoothed(counts: dict[str, int]) -> dict[str, float]:
-    """Interpolated Kneser-Ney probability of the last letter of each string of ``counts``."""
-    if len(next(iter(counts))) == 1:
-        total = sum(counts.values())
-        return {x: n / total for x, n in counts.items()}
-    shorter = _smoothed(Counter(x[1:] for x in counts))  # in how many contexts each was seen
-    total, kinds = Counter(), Counter()
-    for x, n in counts.items():
-        total[x[:-1]] += n
-        kinds[x[:-1]] += 1
-    return {x: (max(n - DISCOUNT, 0) + DISCOUNT * kinds[x[:-1]] * shorter[x[1:]]) / total[x[:-1]] for x, n in counts.items()}
-
-
-def letter_ratios(toxic: dict[str, int], ordinary: dict[str, int]) -> dict[str, float]:
-    """Log of toxic over ordinary likelihood by letters; shorter keys hold for letters never seen after them."""
-    together = Counter(toxic)
-    together.update(ordinary)
-    together = {x: n for x, n in together.items() if n}
-    if not together:
-        return {}
-    shared, sides = _smoothed(together), []
+def _shared_counts(letters: DataFrame) -> DataFrame:
+    """The counts behind the shared likelihood of those ``letters`` (letters, n, taught) that a class taught.
+
+    Returns these strings and all their endings. n is how often a string was
+    seen or, for an ending, how many different letters were seen before it;
+    total and kinds are the sum and number of n over all strings that differ
+    in the last letter only.
+    """
+    tables = []
+    for size in range(ORDER, 0, -1):
+        context = Window.partitionBy(F.substring("letters", 1, size - 1))
+        tables.append(letters.select("letters", "n", "taught", F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds"))
+                      .where("taught").drop("taught"))
+        letters = letters.groupBy(F.substring("letters", 2, size).alias("letters")).agg(F.count("*").alias("n"), F.max("taught").alias("taught"))
+    return reduce(DataFrame.union, tables)
+
+
+def _smoothed(counts: pd.DataFrame) -> dict[str, float]:
+    """Interpolated Kneser-Ney probability of the last letter of each string of ``_shared_counts``."""
+    out = {}
+    counts = counts.iloc[counts.letters.str.len().argsort(kind="stable")]
+    for x, n, total, kinds in zip(counts.letters, counts.n, counts.total, counts.kinds):
+        out[x] = n / total if len(x) == 1 else (max(n - DISCOUNT, 0) + DISCOUNT * kinds * out[x[1:]]) / total
+    return out
+
+
+def letter_ratios(toxic: dict[str, int], ordinary: dict[str, int], shared: dict[str, float]) -> dict[str, float]:
+    """Log of toxic over ordinary likelihood by letters; shorter keys hold for letters never seen after them.
+
+    Both classes back off to the ``shared`` likelihoods. Letters that neither
+    class has seen need none: it would count for both alike.
+    """
+    sides = []
     for counts in (toxic, ordinary):
         total, kinds = defaultdict(int), defaultdict(int)
         for x, n in counts.items():
@@ -85,11 +103,11 @@ def letter_ratios(toxic: dict[str, int], ordinary: dict[str, int]) -> dict[str,
                 kinds[x[:-1]] += 1
         sides.append((counts, total, {h: DISCOUNT * kinds[h] / total[h] for h in total}))
     out = {}
-    for x, p in shared.items():
+    for x in toxic.keys() | ordinary.keys():
         h, logs = x[:-1], []
         for counts, total, rest in sides:
             own = max(counts.get(x, 0) - DISCOUNT, 0) / total[h] if h in rest else 0
-            logs.append(math.log(own + rest.get(h, 1) * p))
+            logs.append(math.log(own + rest.get(h, 1) * shared[x]))
         out[x] = logs[0] - logs[1]
         if h not in out:
             out[h] = math.log(sides[0][2].get(h, 1)) - math.log(sides[1][2].get(h, 1))
@@ -140,7 +158,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> ToxicityModel:
     """Learn from documents (doc_id, text) and their labels (doc_id, toxic 0 or 1).
 
-    Null texts and labels teach nothing. If one class has no document, every
+    Labelled documents teach what tells the classes apart, and all documents
+    how common letters are. Null texts and labels teach nothing. If one class has no document, every
     text gets a score under one half.
     """
     spark = documents.sparkSession
@@ -149,13 +168,19 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
               .select("doc_id", (F.when(F.col("toxic") == 1, 0).otherwise(2) + half).alias("kind"))
               .orderBy(F.xxhash64("doc_id"), "kind").limit(most_labelled))
     # No more than most_labelled rows of two numbers.
-    known = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "kind")
-    counted = known.mapInPandas(_letter_counts, "letters string, " + ", ".join(f"{k} long" for k in CLASSES))
-    counts = counted.groupBy("letters").agg(*[F.sum(k).alias(k) for k in CLASSES]).toPandas().set_index("letters")
+    texts = documents.select("doc_id", "text").where("text is not null")
+    known = texts.join(F.broadcast(chosen), "doc_id").select("text", "kind")
+    kinds = chosen.groupBy("doc_id").agg(F.collect_list("kind").alias("kinds"))
+    every = texts.join(F.broadcast(kinds), "doc_id", "left").select("text", F.coalesce("kinds", F.array().cast("array<int>")).alias("kinds"))
+    counted = every.mapInPandas(_letter_counts, "letters string, n long, " + ", ".join(f"{k} long" for k in CLASSES))
+    letters = staged(counted.groupBy("letters").agg(*[F.sum(k).alias(k) for k in ("n", *CLASSES)])
+                     .withColumn("taught", F.greatest(*CLASSES) > 0), "letter-counts")
+    counts = letters.where("taught").select("letters", *CLASSES).toPandas().set_index("letters")
     toxic, ordinary = [[counts[f"{k}_{i}"][counts[f"{k}_{i}"] > 0].to_dict() for i in (0, 1)] for k in ("toxic", "ordinary")]
     if not any(toxic) or not any(ordinary):
         return ToxicityModel({}, 1.0, -5.0)
-    halves = spark.sparkContext.broadcast([letter_ratios(toxic[1 - i], ordinary[1 - i]) for i in (0, 1)])
+    shared = _smoothed(_shared_counts(letters.select("letters", "n", "taught")).toPandas())
+    halves = spark.sparkContext.broadcast([letter_ratios(toxic[1 - i], ordinary[1 - i], shared) for i in (0, 1)])
 
     def tested(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models = [WordRatios(x) for x in halves.value]
@@ -168,7 +193,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
     whole = [Counter(a) for a in (toxic[0], ordinary[0])]
     whole[0].update(toxic[1])
     whole[1].update(ordinary[1])
-    return ToxicityModel(letter_ratios(*whole), slope, intercept)
+    return ToxicityModel(letter_ratios(*whole, shared), slope, intercept)
 
 
 def score(documents: DataFrame, text: Column, model: ToxicityModel) -> Column:

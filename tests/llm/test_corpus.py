@@ -115,3 +115,13 @@ def test_toxicity_learns_from_labels(spark):
     model = toxicity.fit(docs, docs.where("doc_id < 120").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
     scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.score(docs, F.col("text"), model).alias("s")).collect()}
     assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(120, 200))
+
+
+def test_unlabelled_documents_teach_how_common_a_word_is(spark):
+    # "zorvex" stands in for a name and "grubnak" for an insult, both made up for the test
+    texts = ["the cat sat on a mat " * 3 + ("grubnak zorvex" if i % 4 == 0 else "") for i in range(80)]
+    labelled, more = _documents(spark, texts), _documents(spark, texts + ["zorvex sat on the mat"] * 400)
+    labels = labelled.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    few, many = (toxicity.WordRatios(toxicity.fit(docs, labels).letters) for docs in (labelled, more))
+    assert many["zorvex"] < few["zorvex"] - 1
+    assert many["grubnak"] >= few["grubnak"]
