@@ -2,8 +2,9 @@
 
 NN-descent builds the graph: a neighbour of a neighbour is probably a
 neighbour, so each round lets the neighbours of every vector meet and keeps
-what brings them closer. A search starts from the best of a few entry vectors
-and greedily follows the graph, for all queries at once.
+what brings them closer. A search starts from the query's own place in the
+graph, if it has one, and from the best of a few entry vectors, and greedily
+follows the graph, for all queries at once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from liftlog.llm.staging import staged
 
 NEIGHBOURS = 32
 BEAM = 128
-ROUNDS = 5
+#: The graph is done when a round finds fewer new neighbours than this share of all.
+FEW_NEW = 0.01
 #: Vectors compared with each other where the first neighbours come from, and in how many orders.
 BLOCK, ORDERS = 256, 3
 #: Vectors that searches start from: a fixed number, so each task can hold them.
@@ -108,12 +110,12 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return staged(vectors.where(F.col("id").isNotNull() & usable(F.col("vector"))).mapInPandas(_units, "id long, unit binary"), "unit-vectors")
 
 
-def neighbour_graph(units: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
+def neighbour_graph(units: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """The ``neighbours`` nearest found of each vector, as (id, other, score), by NN-descent."""
     ordered = units.mapInPandas(_in_orders, "place double, member long, unit binary").repartitionByRange("place").sortWithinPartitions("place")
     graph = staged(_top(ordered.mapInPandas(_first_neighbours(neighbours), EDGES).groupBy("id", "other").agg(F.max("score").alias("score")), neighbours), "graph")
-    total = units.count()
-    for _ in range(rounds):
+    fresh = total = units.count() * neighbours
+    while fresh and fresh >= FEW_NEW * total:
         worst = graph.groupBy("id").agg(F.when(F.count("*") >= neighbours, F.min("score")).otherwise(F.lit(-2.0)).cast("float").alias("worst"))
         members = units.join(worst, "id", "left").select(F.col("id").alias("member"), "unit", F.coalesce("worst", F.lit(-2.0).cast("float")).alias("worst"))
         # A vector that very many others name hosts its nearest ones only; the rest meet at their other neighbours.
@@ -126,8 +128,6 @@ def neighbour_graph(units: DataFrame, neighbours: int = NEIGHBOURS, rounds: int
         graph = staged(_top(merged, neighbours), "graph")
         fresh = graph.where("old = 0").count()
         graph = graph.drop("old")
-        if fresh < 0.01 * neighbours * total:
-            break
     return graph
 
 
@@ -154,7 +154,8 @@ def search(queries: DataFrame, units: DataFrame, graph: DataFrame, beam: int = B
     """The ``beam`` nearest vectors found for each of ``queries`` (query, query_unit), as (query, id, score).
 
     Each round follows the graph from every place on a query's list that it
-    has not looked around yet, and ends when there is none.
+    has not looked around yet, and ends when there is none. A query whose
+    direction is among ``units`` starts there too, however large the graph is.
     """
     spark = units.sparkSession
     sample = units.orderBy(F.xxhash64("id")).limit(ENTRIES).toPandas()
@@ -163,7 +164,10 @@ def search(queries: DataFrame, units: DataFrame, graph: DataFrame, beam: int = B
     entries = spark.sparkContext.broadcast((sample.id.to_numpy(), _matrix(sample.unit)))
     both_ways = graph.select("id", "other").union(_top(graph, NEIGHBOURS, "other", "id").select("other", "id"))
     around = staged(both_ways.distinct(), "graph-both-ways")
-    seen = staged(queries.mapInPandas(_from_entries(entries, 8), "query long, id long, score float").withColumn("looked", F.lit(False)), "beam")
+    places = units.groupBy(F.col("unit").alias("query_unit")).agg(F.min("id").alias("id"))
+    own = queries.join(places, "query_unit").select("query", "id", F.lit(1.0).cast("float").alias("score"))
+    starts = queries.mapInPandas(_from_entries(entries, 8), "query long, id long, score float").union(own)
+    seen = staged(starts.groupBy("query", "id").agg(F.max("score").alias("score")).withColumn("looked", F.lit(False)), "beam")
     while seen.where("not looked").limit(1).count():
         nearby = seen.where("not looked").join(around, "id").select("query", F.col("other").alias("id")).distinct()
         fresh = nearby.join(seen, ["query", "id"], "left_anti").join(units, "id").join(queries, "query").mapInPandas(_scores, "query long, id long, score float")

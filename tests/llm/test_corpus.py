@@ -93,6 +93,15 @@ def test_nearest_vectors(spark):
     assert len(found) == 30 and hits >= 27
 
 
+def test_searches_reach_groups_without_an_entry_vector(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "ENTRIES", 8)
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.standard_normal((30, 16)), 40, axis=0) + 0.01 * rng.standard_normal((1200, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = nearest.nearest(table, F.col("id") % 40 == 0).collect()
+    assert len(found) == 150 and all(r.vec_id // 40 == r.query_id // 40 for r in found)
+
+
 def test_fingerprints_tell_edits_from_other_texts():
     text = "\n".join(LINES)
     same, edited, other = map(merkle.fingerprint_of, (text, text.replace("number 4", "number four"), "something else entirely"))
