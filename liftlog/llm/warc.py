@@ -25,7 +25,7 @@ RECORD_END = "\r\n\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RANGE_BYTES = 16 << 20
-HEADER_BYTES = 1 << 16  # no header is longer
+HEADER_BYTES = 1 << 16  # read first of a header that runs past a range; longer ones take more reads
 BATCH_BYTES = 8 << 20
 
 RECORDS = ("record_id string, record_type string, target_uri string, refers_to string, "
@@ -103,8 +103,10 @@ class _Archive:
 def _header(data: bytes, at: int, archive: _Archive, start: int, length: int) -> tuple[dict[str, str], int] | None:
     """Fields of the record header at ``data[at:]`` and its size; None if it is not one."""
     end = data.find(b"\r\n\r\n", at)
-    if end < 0:  # the header runs on beyond what was read
-        data, at = archive.read(start + at, min(length, start + at + HEADER_BYTES)), 0
+    first, last, size = start + at, 0, HEADER_BYTES
+    while end < 0 and last < length:  # the header runs on beyond what was read
+        last, size = min(length, first + size), 2 * size
+        data, at = archive.read(first, last), 0
         end = data.find(b"\r\n\r\n")
     if end < 0:
         return None

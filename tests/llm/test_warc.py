@@ -30,6 +30,14 @@ def test_round_trip(spark, range_bytes):
     assert {i for i in read if read[i].record_type == "revisit"} == {0, 2, 3}
 
 
+def test_headers_of_any_length(spark):
+    path = new_workspace(spark, "test-warc")
+    rows = [(i, f"http://example.org/{i}?" + "q" * (300_000 * (i == 1)), b"page %d" % i) for i in range(4)]
+    warc.write_archive(spark.createDataFrame(rows, "id long, url string, payload binary").coalesce(1), path)
+    read = warc.read_archive(spark, path, 10_000).collect()
+    assert sorted((r.target_uri, bytes(r.payload)) for r in read) == [(url, payload) for _, url, payload in rows]
+
+
 def test_small_payloads_are_stored_in_full(spark):
     path = new_workspace(spark, "test-warc")
     warc.write_archive(spark.createDataFrame([(1, "u", b"ab"), (2, "u", b"ab"), (3, "u", b"abcd"), (4, "u", b"abcd")],
