@@ -4,7 +4,8 @@ Only text that may repeat needs sorting. Each 50-byte string is filed under the
 least hash of the short strings in it, so equal strings are filed under equal
 keys and neighbouring ones mostly share a key and travel as one stretch of
 text. Keys that a single document uses are left out. The stretches of the other
-keys are dealt to shards by key. Each shard sorts its suffixes by prefix
+keys are dealt to shards by key, and those of keys with more text than a shard
+holds string by string, each by its own hash. Each shard sorts its suffixes by prefix
 doubling until equal 50-byte strings are known, and reports what an earlier
 document has as well.
 """
@@ -59,25 +60,42 @@ def _stretches(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def _keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        found = [np.unique(_stretches(t.encode())[0]) for t in frame.text]
-        yield pd.DataFrame({"key": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)})
+        found, sizes = [np.empty(0, np.uint64)], [np.empty(0)]
+        for text in frame.text:
+            keys, starts = _stretches(text.encode())
+            distinct, place = np.unique(keys, return_inverse=True)
+            found.append(distinct)
+            sizes.append(np.bincount(place, np.diff(starts) + LENGTH - 1, len(distinct)))
+        yield pd.DataFrame({"key": np.concatenate(found).view(np.int64), "size": np.concatenate(sizes).astype(np.int64)})
+
+
+def _parts(text: bytes, bits: np.ndarray, large: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Key, start and end of each part of a text that other documents may hold too."""
+    keys, starts = _stretches(text)
+    bit = (keys % np.uint64(FILTER_BITS)).astype(np.int64)
+    split = np.isin(keys, large)
+    for i in np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1):
+        if split[i]:
+            for start in range(starts[i], starts[i + 1]):
+                digest = hashlib.blake2b(text[start:start + LENGTH], digest_size=8).digest()
+                yield int.from_bytes(digest, "little", signed=True), start, start + LENGTH
+        else:
+            yield int(keys[i].view(np.int64)), int(starts[i]), int(starts[i + 1]) + LENGTH - 1
 
 
 def _shared_text(shared: Broadcast):
     def shared_text(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = shared.value
+        bits, large = shared.value
         for frame in frames:
             rows, size = [], 0
             for doc_id, text in zip(frame.doc_id, frame.text):
                 text = text.encode()
-                keys, starts = _stretches(text)
-                bit = (keys % np.uint64(FILTER_BITS)).astype(np.int64)
-                for i in np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1):
-                    rows.append((keys[i].view(np.int64), doc_id, starts[i], text[starts[i]:starts[i + 1] + LENGTH - 1]))
-                size += len(text)
-                if size > SHARD_BYTES:
-                    yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "stretch"])
-                    rows, size = [], 0
+                for key, start, end in _parts(text, bits, large):
+                    rows.append((key, doc_id, start, text[start:end]))
+                    size += end - start
+                    if size > SHARD_BYTES:
+                        yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "stretch"])
+                        rows, size = [], 0
             yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "stretch"])
 
     return shared_text
@@ -149,22 +167,29 @@ def _repeats(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield shard(pd.concat(held, ignore_index=True))[0]
 
 
+def shared_stretches(texts: DataFrame) -> DataFrame:
+    """Text of ``texts`` (doc_id, text) that may repeat, as (key, doc_id, start, stretch); equal strings have equal keys."""
+    spark = texts.sparkSession
+    used = texts.select("text").mapInPandas(_keys, "key long, size long").groupBy("key").agg(F.count("*").alias("count"), F.sum("size").alias("size")).where("count > 1")
+    bit = F.pmod("key", F.lit(FILTER_BITS)) + 1  # Spark numbers the bits of these maps from 1
+    large = F.when(F.col("size") > SHARD_BYTES, F.col("key"))
+    maps = used.select(bit.alias("bit"), large.alias("large")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"), F.collect_list("large").alias("large"))
+    bits, split = np.zeros(FILTER_BITS // 8 + 4096, np.uint8), []
+    for part in staged(maps, "shared-keys").toLocalIterator():
+        at = (part.bucket - 1) * 4096
+        bits[at:at + 4096] |= np.frombuffer(part.bits, np.uint8)
+        split += part.large
+    shared = spark.sparkContext.broadcast((bits, np.array(split, np.int64).view(np.uint64)))
+    return texts.mapInPandas(_shared_text(shared), "key long, doc_id long, start long, stretch binary")
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Bytes of each document (doc_id, text) covered by a 50-byte string that also starts in one with a smaller id.
 
     Returns doc_id, start and end in the text's UTF-8; spans may overlap.
     """
-    spark = documents.sparkSession
-    texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    used = texts.select("text").mapInPandas(_keys, "key long").groupBy("key").count().where("count > 1")
-    bit = F.pmod("key", F.lit(FILTER_BITS)) + 1  # Spark numbers the bits of these maps from 1
-    maps = used.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 8 + 4096, np.uint8)
-    for part in staged(maps, "shared-keys").toLocalIterator():
-        at = (part.bucket - 1) * 4096
-        bits[at:at + 4096] |= np.frombuffer(part.bits, np.uint8)
-    shared = spark.sparkContext.broadcast(bits)
-    stretches = texts.mapInPandas(_shared_text(shared), "key long, doc_id long, start long, stretch binary")
+    stretches = shared_stretches(documents.where("doc_id is not null and text is not null").select("doc_id", "text"))
     return stretches.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInPandas(_repeats, SPANS)
 
 

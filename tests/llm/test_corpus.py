@@ -80,6 +80,20 @@ def test_repeated_strings(spark):
         assert bytes(rows[i].kept) == bytes(b for k, b in enumerate(data) if k not in gone)
 
 
+def test_a_phrase_in_many_texts_is_dealt_in_small_parts(spark, monkeypatch):
+    rng = random.Random(6)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    phrase, passage = noise(40), noise(80)
+    texts = [noise(60) + phrase + noise(60) + passage * (i % 9 == 0) for i in range(90)]
+    docs = _documents(spark, texts)
+    whole = {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeated_strings(docs).collect()}
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 1500)
+    parts = suffix_dedup.shared_stretches(docs.select("doc_id", "text")).select("key", "stretch").distinct()
+    assert parts.groupBy("key").agg(F.sum(F.octet_length("stretch")).alias("size")).agg(F.max("size")).first()[0] <= 1500
+    assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeated_strings(docs).collect()} == whole
+    assert [i for i, text in enumerate(texts) if whole[i] != text.encode()] == list(range(9, 90, 9))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((300, 8))
