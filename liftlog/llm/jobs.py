@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlog.llm import bpe, line_dedup, main_text, nearest, packing, simhash, suffix_dedup, toxicity, warc
-from liftlog.llm.staging import staged
+from liftlog.llm import (bpe, divergence, line_dedup, main_text, nearest, packing, shingle_join, simhash, suffix_dedup,
+                         toxicity, warc)
+from liftlog.llm.staging import bounded_batches, staged
 from liftlog.session import new_workspace
 
 TOXIC_FROM = 0.7
@@ -20,6 +21,7 @@ def word_vocabulary() -> str:
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bounded_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -79,3 +81,13 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier ones."""
     kept = suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and the group of similar documents it belongs to."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and which terms mark each of them."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))

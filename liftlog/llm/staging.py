@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from liftlog.session import new_workspace
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = 8 << 20
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Bound what Python workers get at once by bytes, since a text may be very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 @contextmanager
@@ -29,6 +35,7 @@ def released_shuffles(spark: SparkSession):
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared working folder and read it back."""
     spark = df.sparkSession
+    bounded_batches(spark)
     path = new_workspace(spark, purpose)
     with released_shuffles(spark):
         df.write.option("compression", "zstd").parquet(path)
