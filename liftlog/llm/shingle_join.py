@@ -8,9 +8,9 @@ their prefixes extended and are listed under runs of COMBINED shingles in that
 order; a run that no difference between the two sets interrupts lies within
 both extended prefixes.
 
-Members of a list that a parity sketch cannot tell apart are candidates.
-Families of candidates then meet with their full sets, and only verified
-similarity links documents.
+Members of a list that a short parity sketch cannot tell apart are candidates.
+Families of candidates meet again with sketches as long as their sets need, and
+what is left of them with the full sets. Only that last step links documents.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ FREQUENT = 64
 FREQUENT_MEANS = 4
 PIECES = 64
 SKETCH_BITS = 512
-#: Members of a list, and shingles of a family, that one block holds on average.
+#: Members of a list, and shingles of a family (as sketches, in full), that one block holds on average.
 LIST_BLOCK = 1 << 14
+SKETCH_BLOCK = 1 << 24
 FAMILY_BLOCK = 1 << 20
 #: Distinct words whose hashes a Python worker remembers.
 REMEMBERED_WORDS = 200_000
@@ -126,9 +127,14 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCEN
     return np.concatenate([single, runs])
 
 
-def _sketch(shingles: np.ndarray) -> bytes:
-    """Parities of the shingles of each of SKETCH_BITS kinds; sketches differ in no more bits than sets in shingles."""
-    return np.packbits(np.bincount((shingles >> np.uint64(32)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1).tobytes()
+def _sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
+    """Parities of the shingles of each of ``bits`` kinds; sketches differ in no more bits than sets in shingles."""
+    return np.packbits(np.bincount((shingles >> np.uint64(24)) % np.uint64(bits), minlength=bits) & 1).tobytes()
+
+
+def _widths(size: int, percent: int) -> set[int]:
+    """Lengths in bits, powers of two, of the sketches by which a set of ``size`` meets all of similar size."""
+    return {max(64, 1 << (least - 1).bit_length()) for least in (size, -(-percent * size // 100))}
 
 
 def _reached(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
@@ -165,29 +171,49 @@ def _cells(frames: Iterator[pd.DataFrame], by: list[str]) -> Iterator[tuple[pd.D
         yield held.reset_index(drop=True), np.array([len(held)])
 
 
-def _candidates(percent: int):
-    def similar_sizes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
+def _alike(sizes: np.ndarray, sketches: np.ndarray, percent: int):
+    """A function of places a and b that tells whether sizes and sketches allow the sets there to be similar."""
+    def alike(a, b) -> np.ndarray:
+        apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=-1, dtype=np.int64)
+        return ((100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
+                & ((100 + percent) * apart <= (100 - percent) * (sizes[a] + sizes[b])))
+
+    return alike
+
+
+def _links(ids: np.ndarray, found: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+    """Links from the first member of each group found to the others."""
+    others = np.concatenate([np.empty(0, np.int64), *[o for _, o in found]])
+    firsts = np.repeat(np.array([f for f, _ in found], np.int64), [len(o) for _, o in found])
+    return pd.DataFrame({"a": ids[firsts], "b": ids[others]}).drop_duplicates()
 
+
+def _listed_together(percent: int):
     def candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Members of the same list whose sizes and sketches allow them to be similar."""
+        """Members of the same list that short sketches cannot tell apart."""
         for frame, ends in _cells(frames, ["list", "low", "high"]):
-            ids, sizes = frame.doc_id.to_numpy(np.int64), frame.n_shingles.to_numpy(np.int64)
             sketches = np.frombuffer(b"".join(frame.sketch), np.uint64).reshape(len(frame), -1)
+            alike, starts = _alike(frame.n_shingles.to_numpy(np.int64), sketches, percent), np.concatenate([[0], ends[:-1]])
+            pairs = starts[ends - starts == 2]  # most lists have two members
+            pairs = pairs[alike(pairs, pairs + 1)]
+            ids = frame.doc_id.to_numpy(np.int64)
+            yield pd.DataFrame({"a": ids[pairs], "b": ids[pairs + 1]}).drop_duplicates()
+            more = ends - starts > 2
+            yield _links(ids, [(start + first, start + others) for start, end in zip(starts[more].tolist(), ends[more].tolist())
+                               for first, others in _reached(end - start, lambda i, rest: alike(start + i, start + rest))])
 
-            def near(a, b) -> np.ndarray:
-                apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=-1, dtype=np.int64)
-                return similar_sizes(sizes[a], sizes[b]) & ((100 + percent) * apart <= (100 - percent) * (sizes[a] + sizes[b]))
+    return candidates
 
-            starts = np.concatenate([[0], ends[:-1]])
-            pairs = starts[ends - starts == 2]
-            pairs = pairs[near(pairs, pairs + 1)]
-            a, b = [ids[pairs]], [ids[pairs + 1]]
-            for start, end in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
-                for first, others in _reached(end - start, lambda i, rest: near(start + i, start + rest)):
-                    a.append(np.full(len(others), ids[start + first]))
-                    b.append(ids[start + others])
-            yield pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
+
+def _in_family(percent: int):
+    def candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Members of the same family that long sketches cannot tell apart."""
+        for frame, ends in _cells(frames, ["family", "bits", "low", "high"]):
+            sizes, all_sketches, found = frame.n.to_numpy(np.int64), frame.sketch.tolist(), []
+            for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+                sketches = np.frombuffer(b"".join(all_sketches[start:end]), np.uint64).reshape(end - start, -1)
+                found += [(start + first, start + others) for first, others in _reached(end - start, _alike(sizes[start:end], sketches, percent))]
+            yield _links(frame.doc_id.to_numpy(np.int64), found)
 
     return candidates
 
@@ -196,9 +222,8 @@ def _similar(percent: int):
     def similar(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Members of the same family whose sets are similar, compared in full."""
         for frame, ends in _cells(frames, ["family", "low", "high"]):
-            a, b, start = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
-            ids, all_sets = frame.doc_id.to_numpy(np.int64), frame.shingles.tolist()
-            for end in ends.tolist():
+            all_sets, found = frame.shingles.tolist(), []
+            for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
                 sets = all_sets[start:end]
                 sizes = np.array([len(s) for s in sets])
                 distinct, terms = np.unique(np.concatenate(sets), return_inverse=True)
@@ -214,18 +239,17 @@ def _similar(percent: int):
                     has[mine] = 0
                     return 100 * shared >= percent * (sizes[i] + sizes[rest] - shared)
 
-                for first, others in _reached(len(sizes), near):
-                    a.append(np.full(len(others), ids[start + first]))
-                    b.append(ids[start + others])
-                start = end
-            yield pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
+                found += [(start + first, start + others) for first, others in _reached(len(sizes), near)]
+            yield _links(frame.doc_id.to_numpy(np.int64), found)
 
     return similar
 
 
-def _met(cells: DataFrame, group: str, compare) -> DataFrame:
-    by = [group, "low", "high"]
-    return cells.repartition(*by).sortWithinPartitions(*by).mapInPandas(compare, "a long, b long")
+def _met(rows: DataFrame, sizes: DataFrame, group: list[str], limit: int, compare) -> DataFrame:
+    """Groups of documents linked by ``compare``, which sees all members of each ``group``."""
+    by, cells = [*group, "low", "high"], dealt_in_blocks(rows, sizes, group, F.col("doc_id"), limit)
+    links = cells.repartition(*by).sortWithinPartitions(*by).mapInPandas(compare, "a long, b long")
+    return connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "family"})
 
 
 def similar_documents(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
@@ -261,18 +285,23 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, size: int =
     listed = nodes.select("doc_id", F.explode("lists").alias("list"))
     lengths = staged(listed.groupBy("list").agg(F.count("*").alias("size")).where("size > 1"), "shingle-lists")
     members = listed.join(lengths.select("list"), "list", "left_semi").join(nodes.drop("lists"), "doc_id")
-    cells = dealt_in_blocks(members, lengths, "list", F.col("doc_id"), LIST_BLOCK)
-    families = staged(connected_components(_met(cells, "list", _candidates(percent))).withColumnsRenamed({"node": "doc_id", "component": "family"}), "families")
+    families = staged(_met(members, lengths, ["list"], LIST_BLOCK, _listed_together(percent)), "families")
 
     def full(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(size)
         for frame in frames:
             found = [shingles.of(t) for t in frame.text]
-            yield pd.DataFrame({"family": frame.family, "doc_id": frame.doc_id, "n": [len(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
-
-    whole = staged(texts.join(families, "doc_id").mapInPandas(full, "family long, doc_id long, n long, shingles array<long>").where("n > 0"), "family-sets")
-    cells = dealt_in_blocks(whole, whole.groupBy("family").agg(F.sum("n").alias("size")), "family", F.col("doc_id"), FAMILY_BLOCK)
-    linked = staged(connected_components(_met(cells, "family", _similar(percent))), "similar-documents")
+            sketches = [[(bits, _sketch(s, bits)) for bits in _widths(len(s), percent)] for s in found]
+            yield pd.DataFrame({"family": frame.family, "doc_id": frame.doc_id, "n": [len(s) for s in found], "sketches": sketches, "shingles": [s.view(np.int64) for s in found]})
+
+    schema = "family long, doc_id long, n long, sketches array<struct<bits int, sketch binary>>, shingles array<long>"
+    whole = staged(texts.join(families, "doc_id").mapInPandas(full, schema).where("n > 0"), "family-sets")
+    sketched = whole.select("family", "doc_id", "n", F.inline("sketches"))
+    family = ["family", "bits"]
+    families = staged(_met(sketched, sketched.groupBy(*family).agg(F.sum("n").alias("size")), family, SKETCH_BLOCK, _in_family(percent)), "families")
+    whole = whole.select("doc_id", "n", "shingles").join(families, "doc_id")
+    linked = staged(_met(whole, whole.groupBy("family").agg(F.sum("n").alias("size")), ["family"], FAMILY_BLOCK, _similar(percent)), "similar-documents")
+    linked = linked.select(F.col("doc_id").alias("node"), F.col("family").alias("component"))
 
     groups = equal.join(linked, "node", "left").select(*keys, F.coalesce("component", "node").alias("component"))
     return sets.join(groups, keys, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))

@@ -144,7 +144,7 @@ def near_words(words: DataFrame) -> DataFrame:
     rows = rows.select("word", "n", "shorter", F.explode(halves).alias("of"))
     shard = F.struct("shorter", "of.first_half", F.pmod(F.xxhash64("of.half"), shards).alias("part"))
     rows = rows.select("word", "n", "shorter", "of.first_half", shard.alias("shard"))
-    cells = dealt_in_blocks(rows, rows.groupBy("shard").agg(F.count("*").alias("size")), "shard", F.col("word"), BLOCK_WORDS)
+    cells = dealt_in_blocks(rows, rows.groupBy("shard").agg(F.count("*").alias("size")), ["shard"], F.col("word"), BLOCK_WORDS)
     found = cells.groupBy("shard", "low", "high").applyInPandas(_looked_up, "word string, n_near long, form_n long, form string")
     best = F.min(F.struct((-F.col("form_n")).alias("less"), "form")).alias("best")
     return (found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best)

@@ -61,6 +61,7 @@ def test_similar_documents(spark, monkeypatch, frequent, list_block, family_bloc
     monkeypatch.setattr(shingle_join, "FREQUENT", frequent)
     monkeypatch.setattr(shingle_join, "FREQUENT_MEANS", 0)
     monkeypatch.setattr(shingle_join, "LIST_BLOCK", list_block)
+    monkeypatch.setattr(shingle_join, "SKETCH_BLOCK", family_block)
     monkeypatch.setattr(shingle_join, "FAMILY_BLOCK", family_block)
     rng = random.Random(5)
     texts = list(ODD)
