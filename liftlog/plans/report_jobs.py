@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.operators import reports as R
-from liftlog.session import ensure_session_defaults
+from liftlog.operators import rollup
+from liftlog.session import ensure_session_defaults, new_workspace
 from liftlog.sources import tables
 
 
@@ -126,3 +127,20 @@ def weight_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return R.duration_histogram(_ranged(spark, folder))
+
+
+def _summary(spark: SparkSession, summary: DataFrame, purpose: str) -> DataFrame:
+    """Write a summary of the stored table and read it back."""
+    path = new_workspace(spark, purpose)
+    summary.write.parquet(path)
+    return spark.read.schema(summary.schema).parquet(path)
+
+
+def dashboard_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums per start date, workout type and exercise, from which the reports of any date range follow."""
+    return _summary(spark, rollup.dashboard_rollup(_stored(spark, folder)), "dashboard-rollup")
+
+
+def workout_count_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Workout starts summed so that the distinct workouts of any date range follow."""
+    return _summary(spark, rollup.workout_count_rollup(_stored(spark, folder)), "workout-counts")
