@@ -118,7 +118,11 @@ def exercise_statistics(df: DataFrame, weight: str = WEIGHT, by: str = EXERCISE,
     kept_std. Groups that never carry a weight have null fill_weight and null
     fences.
     """
-    hist = weight_histogram(df, weight, by)
+    return histogram_statistics(weight_histogram(df, weight, by), by, k)
+
+
+def histogram_statistics(hist: DataFrame, by: str = EXERCISE, k: float = IQR_MULTIPLIER) -> DataFrame:
+    """The same statistics from a weight histogram that is there already."""
     fill = fill_statistics(hist, by)
     ihist = imputed_histogram(hist, fill, by)
     fences = fence_statistics(ihist, by, k)
