@@ -153,11 +153,12 @@ class TrieEncoder:
             before = text
 
     def words(self, text: str) -> list[str]:
-        if NOT_PLAIN.search(text):  # by the library itself, whose character tables may be of another year
+        lower = text.lower()  # which can leave the plain characters
+        if NOT_PLAIN.search(text) or NOT_PLAIN.search(lower):  # by the library itself, whose character tables may be of another year
             normal = self.library.normalizer.normalize_str(text)
             spans = self.library.pre_tokenizer.pre_tokenize_str(normal)
             return [normal[a:b] for _, (a, b) in spans]
-        return WORDS.findall(text.lower())
+        return WORDS.findall(lower)
 
     def encode_batch(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers.

@@ -28,6 +28,22 @@ def test_tokens_match_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_latin_letter_matches_the_library():
+    from tokenizers import Tokenizer
+    library, letters = Tokenizer.from_file(VOCABULARY), [chr(c) for c in range(0x250)]
+    texts = [text for c in letters for text in (c, f"a{c}b", f"{c}bc 1{c}")]
+    for text, ids in zip(texts, bpe.TrieEncoder(VOCABULARY).encode_batch(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_decoding_matches_the_library(spark):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(VOCABULARY)
+    ids = spark.createDataFrame([(t,) for t in ODD + LINES], "text string").select("text", bpe.encode(F.col("text"), VOCABULARY).alias("ids"))
+    for row in ids.withColumn("decoded", bpe.decode(F.col("ids"), VOCABULARY)).collect():
+        assert row.decoded == library.decode(row.ids, skip_special_tokens=False)
+
+
 def test_packing_places_every_piece_without_gaps(spark):
     docs = _documents(spark, ODD + LINES * 3)
     rows = packing.pack(packing.token_pieces(docs, VOCABULARY, 64), 64).collect()
