@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,3 +60,23 @@ def table_changes(old: DataFrame, new: DataFrame, key=schemas.STORED_KEY) -> Dat
                .when(reduce(and_, map(_same, fields)), "unchanged").otherwise("changed"))
     values = both.select(*key, F.coalesce("new", "old").alias("row"), change.alias("change"))
     return values.select(*[F.col(c) if c in key else F.col(f"row.{c}") for c in schemas.STORED_COLUMNS], "change")
+
+
+def load_audit(raw: DataFrame, stored: DataFrame, key=schemas.STORED_KEY) -> DataFrame:
+    """What a load of raw set rows makes of each logged set, with its number of copies.
+
+    ``fate`` is 'unweighted' (no weight, and none known for the exercise),
+    'outlier', 'shadowed' (a set earlier in the workout has the same stored
+    key), 'stored' already, or 'new'.
+    """
+    place = ["workout_id", "exercise_index", "set_index"]
+    sets = raw.groupBy(*place, C.EXERCISE, C.WEIGHT).agg(F.count(F.lit(1)).alias("copies"))
+    rows, weight = C.with_statistics(sets, C.saved(C.exercise_statistics(raw))), C.filled_weight()
+    kept = F.coalesce(C.within_fences(weight), F.lit(False))
+    # Sets that share a stored key are those of one exercise repeated in a workout.
+    first = F.min(F.when(kept, F.col("exercise_index"))).over(Window.partitionBy(*key))
+    rows = rows.select(*place, C.EXERCISE, "copies", weight.alias("_weight"), kept.alias("_kept"), first.alias("_first"))
+    rows = rows.join(stored.select(*key, F.lit(True).alias("_stored")), list(key), "left")
+    fate = (F.when(F.col("_weight").isNull(), "unweighted").when(~F.col("_kept"), "outlier")
+             .when(F.col("_first") < F.col("exercise_index"), "shadowed").when(F.col("_stored"), "stored").otherwise("new"))
+    return rows.select(*place, C.EXERCISE, "copies", fate.alias("fate"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftlog.functions import expressions as X
+from liftlog.operators import cleaning as C
 from liftlog.operators.cleaning import EXERCISE, WEIGHT, weight_histogram
 
 
@@ -49,3 +51,15 @@ def personal_records(stored: DataFrame) -> DataFrame:
     return (best.join(previous, [EXERCISE, "start_time"])
                 .where(F.col("previous_best").isNull() | (F.col("best_weight") > F.col("previous_best")))
                 .select(EXERCISE, "workout_id", "start_time", "best_weight", "previous_best", "reps"))
+
+
+def typo_weights(raw: DataFrame) -> DataFrame:
+    """Logged sets whose weight is an outlier while ten times or a tenth of it is usual, with that likely weight.
+
+    Copies of a set count in the fences, but give one row.
+    """
+    weight = X.missing_to_null(WEIGHT)
+    rows = C.with_statistics(raw, C.saved(C.exercise_statistics(raw))).where(~C.within_fences(weight))
+    likely = F.when(C.within_fences(weight / 10), weight / 10).when(C.within_fences(weight * 10), weight * 10)
+    return (rows.select("workout_id", "exercise_index", "set_index", EXERCISE, WEIGHT, likely.alias("likely_weight_lbs"))
+                .where(F.col("likely_weight_lbs").isNotNull()).distinct())

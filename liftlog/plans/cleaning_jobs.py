@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.operators import cleaning as C
+from liftlog.operators import restate
 from liftlog.operators import weights as W
 from liftlog.session import ensure_session_defaults, new_workspace
 from liftlog.sources import tables
@@ -91,3 +92,13 @@ def weight_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def exercise_weight_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per exercise, how often each weight was logged, for spotting typo weights."""
     return W.weight_distribution(_set_log(spark, folder))
+
+
+def typo_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets whose weight was typed ten times too high or too low, with the likely weight."""
+    return W.typo_weights(_set_log(spark, folder))
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load of the set log makes of every logged set, and why."""
+    return restate.load_audit(_set_log(spark, folder), tables.read_stored_sets(spark, folder))
