@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 WORD_END = "</w>"
 #: Words remembered by a Python worker before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 #: Characters of text whose new words share a trie.
 TRIE_CHARS = 500_000
 #: Up to here the splitting pattern below agrees with the tokenizers library's own.
