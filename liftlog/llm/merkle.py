@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -103,3 +104,22 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
         return pd.Series([None if pd.isna(x) or pd.isna(y) else edited_paragraphs_of(x, y) for x, y in zip(left, right)], dtype="object")
 
     return edited(a, b)
+
+
+def compared(text: Column, *others: Column) -> Column:
+    """Fingerprints of a text and of others, with the others' likeness to it, in one pass.
+
+    Returns struct<fingerprint, others: array<struct<fingerprint, likeness>>>.
+    Null texts count as empty. A text that comes up again in one of the next
+    rows, as in sorted neighbours, is fingerprinted once.
+    """
+    @F.pandas_udf("fingerprint string, others array<struct<fingerprint string, likeness double>>")
+    def merkle(texts: pd.Series, *more: pd.Series) -> pd.DataFrame:
+        known, rows = lru_cache(4)(fingerprint_of), []
+        for first, *rest in zip(texts, *more):
+            own = known("" if pd.isna(first) else first)
+            found = [known("" if pd.isna(t) else t) for t in rest]
+            rows.append((own, [{"fingerprint": f, "likeness": likeness_of(own, f)} for f in found]))
+        return pd.DataFrame(rows, columns=["fingerprint", "others"], dtype=object)
+
+    return merkle(text, *others)
