@@ -3,69 +3,80 @@
 Two letter models, one learned from toxic and one from ordinary documents,
 give each word two likelihoods. Both back off to the counts of all documents
 together, so an expression that either class has rarely seen counts for
-neither. A document's score is the difference of its two log-likelihoods for
-each word, over the words that speak clearly for toxicity: a text full of
-ordinary words does not make up for them.
+neither. A toxic document is mostly ordinary words: each of its words is taken
+to come from the toxic model with a small probability and from the ordinary
+one otherwise. A document's score compares its log-likelihood under that
+mixture with the one under the ordinary model alone, for each of its words.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlog.llm.staging import staged
 
 WORDS = re.compile(r"\w+")
-ORDER = 5
+ORDER = 6
 DISCOUNT = 0.75
 #: At most so many labelled documents are learned from, chosen by a hash of their id.
 MOST_LABELLED = 100_000
-#: Words count whose toxic likelihood is at least e to this power times the ordinary one.
-EVIDENCE = 4.0
+#: How likely a word of a toxic document is to come from the toxic model.
+TOXIC_SHARE = 0.01
 #: Added to every length, so that one doubtful word does not condemn a very short text.
 NEUTRAL_WORDS = 20
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 CLASSES = ("toxic_0", "toxic_1", "ordinary_0", "ordinary_1")  # in two halves, each to test what the other taught
+COUNTS = "n long, " + ", ".join(f"{k} long" for k in CLASSES)
 
 
-def _letter_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count each letter after the ORDER - 1 letters before it, in all texts and for each class and half."""
+def _strings(word: str) -> list[str]:
+    """Each letter of a word and its end, after the ORDER - 1 letters before it."""
+    spelled = "^" * (ORDER - 1) + word + "$"
+    return [spelled[i:i + ORDER] for i in range(len(word) + 1)]
+
+
+def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count words in all texts and in those of each class and half."""
     def table() -> pd.DataFrame:
-        letters = list(set().union(*counts.values()))
-        total = lambda chosen: [sum(c[x] for c in chosen) for x in letters]
-        classes = {k: total([c for kinds, c in counts.items() for kind in kinds if kind == i]) for i, k in enumerate(CLASSES)}
-        return pd.DataFrame({"letters": pd.Series(letters, dtype="str"), "n": total(counts.values()), **classes})
+        parts = [pd.DataFrame({"word": pd.Series(list(c), dtype="str"), "n": list(c.values())}).assign(
+            **{k: list(c.values()) if i in kinds else 0 for i, k in enumerate(CLASSES)}) for kinds, c in counts.items()]
+        return pd.concat(parts) if parts else pd.DataFrame({"word": pd.Series([], dtype="str"), **{k: [] for k in ("n", *CLASSES)}})
 
     counts = defaultdict(Counter)  # by the classes that a text is labelled with, mostly one or none
     for frame in frames:
-        words = defaultdict(Counter)
         for text, kinds in zip(frame.text, frame.kinds):
-            words[tuple(kinds)].update(WORDS.findall(text.lower()))
-        for kinds, found in words.items():
-            total = counts[kinds]
-            for word, n in found.items():
-                spelled = "^" * (ORDER - 1) + word + "$"
-                for i in range(len(word) + 1):
-                    total[spelled[i:i + ORDER]] += n
-        if sum(map(len, counts.values())) > 500_000:
+            counts[tuple(kinds)].update(WORDS.findall(text.lower()))
+        if sum(map(len, counts.values())) > REMEMBERED_WORDS:
             yield table()
             counts.clear()
     yield table()
 
 
+def _letter_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Split counted words into counted strings of letters."""
+    for frame in frames:
+        places: dict[str, int] = {}
+        split = [[places.setdefault(s, len(places)) for s in _strings(word)] for word in frame.word]
+        at, sizes = np.array([i for word in split for i in word], dtype=np.int64), [len(word) for word in split]
+        sums = {k: np.bincount(at, np.repeat(frame[k].to_numpy(), sizes), len(places)).astype(np.int64) for k in ("n", *CLASSES)}
+        yield pd.DataFrame({"letters": pd.Series(list(places), dtype="str"), **sums})
+
+
 def _shared_counts(letters: DataFrame) -> DataFrame:
     """The counts behind the shared likelihood of those ``letters`` (letters, n, taught) that a class taught.
 
-    Returns these strings and all their endings. n is how often a string was
+    Returns these strings and all their endings as hashes: key, and ending for
+    the string without its first letter. n is how often a string was
     seen or, for an ending, how many different letters were seen before it;
     total and kinds are the sum and number of n over all strings that differ
     in the last letter only.
@@ -73,72 +84,102 @@ def _shared_counts(letters: DataFrame) -> DataFrame:
     tables = []
     for size in range(ORDER, 0, -1):
         context = Window.partitionBy(F.substring("letters", 1, size - 1))
-        tables.append(letters.select("letters", "n", "taught", F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds"))
-                      .where("taught").drop("taught"))
+        counted = letters.select("letters", "n", "taught", F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds"))
+        tables.append(counted.where("taught").select(F.lit(size).alias("size"), F.xxhash64("letters").alias("key"),
+                                                     F.xxhash64(F.substring("letters", 2, size)).alias("ending"), "n", "total", "kinds"))
         letters = letters.groupBy(F.substring("letters", 2, size).alias("letters")).agg(F.count("*").alias("n"), F.max("taught").alias("taught"))
     return reduce(DataFrame.union, tables)
 
 
-def _smoothed(counts: pd.DataFrame) -> dict[str, float]:
-    """Interpolated Kneser-Ney probability of the last letter of each string of ``_shared_counts``."""
-    out = {}
-    counts = counts.iloc[counts.letters.str.len().argsort(kind="stable")]
-    for x, n, total, kinds in zip(counts.letters, counts.n, counts.total, counts.kinds):
-        out[x] = n / total if len(x) == 1 else (max(n - DISCOUNT, 0) + DISCOUNT * kinds * out[x[1:]]) / total
-    return out
+def _smoothed(counts: pd.DataFrame) -> pd.Series:
+    """Interpolated Kneser-Ney probability of the last letter of the longest strings of ``_shared_counts``, by key."""
+    shorter = None
+    for _, level in counts.groupby("size"):
+        if shorter is None:
+            likely = level.n / level.total
+        else:
+            likely = (np.maximum(level.n - DISCOUNT, 0) + DISCOUNT * level.kinds * shorter.reindex(level.ending).to_numpy()) / level.total
+        shorter = pd.Series(likely.to_numpy(), index=level.key.to_numpy())
+    return shorter
 
 
-def letter_ratios(toxic: dict[str, int], ordinary: dict[str, int], shared: dict[str, float]) -> dict[str, float]:
-    """Log of toxic over ordinary likelihood by letters; shorter keys hold for letters never seen after them.
+@dataclass
+class LetterRatios:
+    """Log of toxic over ordinary likelihood by the hash of a string of letters, in the order of the hashes."""
 
-    Both classes back off to the ``shared`` likelihoods. Letters that neither
-    class has seen need none: it would count for both alike.
+    keys: np.ndarray
+    ratios: np.ndarray
+
+    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ratios, and which of the keys are known."""
+        if not len(self.keys):
+            return np.zeros(len(keys)), np.zeros(len(keys), dtype=bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return np.where(known, self.ratios[at], 0.0), known
+
+
+def letter_ratios(strings: pd.DataFrame, toxic: np.ndarray, ordinary: np.ndarray, shared: np.ndarray) -> LetterRatios:
+    """Ratios of ``strings`` (key, context) from their counts in both classes and their ``shared`` likelihoods.
+
+    Both classes back off to the shared likelihoods. The key of a context
+    holds for letters that neither class has seen after it.
     """
-    sides = []
-    for counts in (toxic, ordinary):
-        total, kinds = defaultdict(int), defaultdict(int)
-        for x, n in counts.items():
-            if n:
-                total[x[:-1]] += n
-                kinds[x[:-1]] += 1
-        sides.append((counts, total, {h: DISCOUNT * kinds[h] / total[h] for h in total}))
-    out = {}
-    for x in toxic.keys() | ordinary.keys():
-        h, logs = x[:-1], []
-        for counts, total, rest in sides:
-            own = max(counts.get(x, 0) - DISCOUNT, 0) / total[h] if h in rest else 0
-            logs.append(math.log(own + rest.get(h, 1) * shared[x]))
-        out[x] = logs[0] - logs[1]
-        if h not in out:
-            out[h] = math.log(sides[0][2].get(h, 1)) - math.log(sides[1][2].get(h, 1))
-    return out
+    contexts, at = np.unique(strings.context.to_numpy(), return_inverse=True)
+    logs, rests = [], []
+    for n in (toxic, ordinary):
+        total, kinds = np.bincount(at, n, len(contexts)), np.bincount(at, n > 0, len(contexts))
+        rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+        logs.append(np.log(np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)[at] + rest[at] * shared))
+        rests.append(np.log(rest))
+    keys = np.concatenate([strings.key.to_numpy(), contexts])
+    ratios = np.concatenate([logs[0] - logs[1], rests[0] - rests[1]])
+    order = np.argsort(keys)
+    return LetterRatios(keys[order], ratios[order].astype(np.float32))
+
+
+def _hashes(strings: Iterable[str]) -> np.ndarray:
+    """The hashes that Spark's xxhash64 gives."""
+    return np.array([xxhash.xxh64_intdigest(s.encode(), 42) for s in strings], dtype=np.uint64).view(np.int64)
 
 
 class WordRatios(dict):
-    """Log-likelihood ratio by word, worked out when first asked for."""
+    """Log of toxic over ordinary likelihood by word, worked out when first asked for."""
 
-    def __init__(self, letters: dict[str, float]):
+    def __init__(self, letters: LetterRatios):
         super().__init__()
         self.letters = letters
 
+    def learn(self, words: Iterable[str]) -> None:
+        """Work out the ratios of many words at once."""
+        if not (words := [w for w in words if w not in self]):
+            return
+        split = [_strings(w) for w in words]
+        strings = [s for word in split for s in word]
+        ratios, known = self.letters.of(_hashes(strings))
+        unknown = np.flatnonzero(~known)
+        ratios[unknown] = self.letters.of(_hashes(strings[i][:-1] for i in unknown))[0]
+        starts = np.cumsum([0] + [len(word) for word in split[:-1]])
+        self.update(zip(words, np.add.reduceat(ratios, starts).tolist()))
+
     def __missing__(self, word: str) -> float:
-        spelled, ratios, total = "^" * (ORDER - 1) + word + "$", self.letters, 0.0
-        for i in range(len(word) + 1):
-            if (ratio := ratios.get(spelled[i:i + ORDER])) is None:
-                ratio = ratios.get(spelled[i:i + ORDER - 1], 0.0)
-            total += ratio
-        self[word] = total = total if total >= EVIDENCE else 0.0
-        return total
+        self.learn([word])
+        return self[word]
 
     def of(self, text: str) -> float:
-        """The ratio for each word of a text; 0 for a text without words."""
+        """How much likelier a text is under the mixture than under the ordinary model, as a log for each word."""
         words = WORDS.findall(text.lower())
-        return sum(map(self.__getitem__, words)) / (len(words) + NEUTRAL_WORDS)
+        self.learn(set(words))
+        ratios = np.fromiter(map(self.__getitem__, words), float, len(words))
+        evidence = np.logaddexp(np.log1p(-TOXIC_SHARE), np.log(TOXIC_SHARE) + ratios).sum()
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return float(evidence) / (len(words) + NEUTRAL_WORDS)
 
 
 @dataclass
 class ToxicityModel:
-    letters: dict[str, float]
+    letters: LetterRatios
     slope: float
     intercept: float
 
@@ -172,15 +213,17 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
     known = texts.join(F.broadcast(chosen), "doc_id").select("text", "kind")
     kinds = chosen.groupBy("doc_id").agg(F.collect_list("kind").alias("kinds"))
     every = texts.join(F.broadcast(kinds), "doc_id", "left").select("text", F.coalesce("kinds", F.array().cast("array<int>")).alias("kinds"))
-    counted = every.mapInPandas(_letter_counts, "letters string, n long, " + ", ".join(f"{k} long" for k in CLASSES))
-    letters = staged(counted.groupBy("letters").agg(*[F.sum(k).alias(k) for k in ("n", *CLASSES)])
+    add = [F.sum(k).alias(k) for k in ("n", *CLASSES)]
+    words = every.mapInPandas(_word_counts, "word string, " + COUNTS).groupBy("word").agg(*add)
+    letters = staged(words.mapInPandas(_letter_counts, "letters string, " + COUNTS).groupBy("letters").agg(*add)
                      .withColumn("taught", F.greatest(*CLASSES) > 0), "letter-counts")
-    counts = letters.where("taught").select("letters", *CLASSES).toPandas().set_index("letters")
-    toxic, ordinary = [[counts[f"{k}_{i}"][counts[f"{k}_{i}"] > 0].to_dict() for i in (0, 1)] for k in ("toxic", "ordinary")]
-    if not any(toxic) or not any(ordinary):
-        return ToxicityModel({}, 1.0, -5.0)
-    shared = _smoothed(_shared_counts(letters.select("letters", "n", "taught")).toPandas())
-    halves = spark.sparkContext.broadcast([letter_ratios(toxic[1 - i], ordinary[1 - i], shared) for i in (0, 1)])
+    strings = letters.where("taught").select(F.xxhash64("letters").alias("key"), F.xxhash64(F.substring("letters", 1, ORDER - 1)).alias("context"),
+                                             *CLASSES).toPandas()
+    toxic, ordinary = [[strings[f"{k}_{i}"].to_numpy() for i in (0, 1)] for k in ("toxic", "ordinary")]
+    if not sum(n.sum() for n in toxic) or not sum(n.sum() for n in ordinary):
+        return ToxicityModel(LetterRatios(np.array([], dtype=np.int64), np.array([], dtype=np.float32)), 1.0, -5.0)
+    shared = _smoothed(_shared_counts(letters.select("letters", "n", "taught")).toPandas()).reindex(strings.key).to_numpy()
+    halves = spark.sparkContext.broadcast([letter_ratios(strings, toxic[1 - i], ordinary[1 - i], shared) for i in (0, 1)])
 
     def tested(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models = [WordRatios(x) for x in halves.value]
@@ -190,10 +233,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
     seen = known.mapInPandas(tested, "ratio double, toxic boolean").toPandas()
     halves.unpersist()
     slope, intercept = _logistic(seen.ratio.to_numpy(), seen.toxic.to_numpy().astype(float))
-    whole = [Counter(a) for a in (toxic[0], ordinary[0])]
-    whole[0].update(toxic[1])
-    whole[1].update(ordinary[1])
-    return ToxicityModel(letter_ratios(*whole, shared), slope, intercept)
+    return ToxicityModel(letter_ratios(strings, sum(toxic), sum(ordinary), shared), slope, intercept)
 
 
 def score(documents: DataFrame, text: Column, model: ToxicityModel) -> Column:
@@ -205,8 +245,6 @@ def score(documents: DataFrame, text: Column, model: ToxicityModel) -> Column:
     def likelihood(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ratios = WordRatios(held.value)
         for texts in batches:
-            if len(ratios) > REMEMBERED_WORDS:
-                ratios.clear()
             x = np.array([ratios.of(t) for t in texts.fillna("")]) * slope + intercept
             yield pd.Series(1 / (1 + np.exp(-np.clip(x, -500, 500))))
 
