@@ -28,6 +28,7 @@ ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 NAME = re.compile(r"[a-z]+")
 CONTAINERS = frozenset("article aside body details dialog div dl fieldset figure footer form header main menu nav ol section table td ul".split())
 ARTICLES = frozenset(("article", "main"))
+WHOLE = frozenset(("body", "main"))
 # Elements that end a block of text; others are white space or nothing within it.
 BLOCKS = CONTAINERS | frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary tbody tfoot th thead tr".split())
 SPACES = frozenset(("br", "img", "td", "th"))
@@ -49,7 +50,7 @@ class Weights:
 def _kind(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name with its class, id and role words, and whether these name something else than an article."""
     names = [n for m in ATTRIBUTE.finditer(attributes) for n in NAME.findall((m[2] or m[3] or m[4] or "").lower())] if attributes else []
-    return ".".join([tag, *sorted(set(names))[:8]]), tag in NEVER_TEXT or not NOT_ARTICLE.isdisjoint(names)
+    return ".".join([tag, *sorted(set(names))]), tag in NEVER_TEXT or not NOT_ARTICLE.isdisjoint(names)
 
 
 def _pieces(page: str) -> Iterator[tuple[str, str, list[tuple[str, str, bool]]]]:
@@ -64,7 +65,12 @@ def _pieces(page: str) -> Iterator[tuple[str, str, list[tuple[str, str, bool]]]]
             continue
         if tag in CONTAINERS and not found[2] and not found[4].rstrip().endswith("/"):
             kind, other = _kind(tag, found[4])
-            other = other or tag == "header" and not any(x[0] in ARTICLES for x in open_now)
+            within = any(x[0] in ARTICLES for x in open_now)
+            if tag in ARTICLES:  # some sites wrap the whole page in a form
+                open_now[:] = [(name, k, o and name != "form") for name, k, o in open_now]
+            if tag in WHOLE or tag == "article" and not within:  # their names tell what else the page has
+                other = False
+            other = other or tag == "header" and not within
             open_now.append((tag, kind, other))
         yield found[2] + tag, "", open_now
         if found[2] and any(x[0] == tag for x in open_now):

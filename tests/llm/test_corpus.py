@@ -147,6 +147,13 @@ def test_main_text():
     assert main_text.extract("", main_text.Weights({}, {})) == ""
 
 
+def test_names_of_whole_pages_forbid_no_article():
+    text, rest = "<p>One two three.</p><p>Four five.</p>", '<div class="comments"><article class="comment">first</article></div>'
+    for page in (f'<body class="has-sidebar">{text}{rest}</body>', f'<article class="post category-social">{text}</article>{rest}',
+                 f'<main class="single comments-open">{text}{rest}</main>', f"<form><nav>menu</nav><article>{text}</article></form>{rest}"):
+        assert main_text.extract(page, main_text.Weights({}, {})) == "One two three.\n\nFour five.", page
+
+
 def test_toxicity_learns_from_labels(spark):
     rng = random.Random(2)  # "grubnak" stands in for an insult, made up for the test
     texts = [" ".join(rng.choices(["the", "cat", "sat", "on", "a", "mat"], k=30) + ["grubnak"] * (i % 4 == 0)) for i in range(200)]
