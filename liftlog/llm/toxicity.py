@@ -15,7 +15,6 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -81,14 +80,16 @@ def _shared_counts(letters: DataFrame) -> DataFrame:
     total and kinds are the sum and number of n over all strings that differ
     in the last letter only.
     """
-    tables = []
-    for size in range(ORDER, 0, -1):
-        context = Window.partitionBy(F.substring("letters", 1, size - 1))
-        counted = letters.select("letters", "n", "taught", F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds"))
-        tables.append(counted.where("taught").select(F.lit(size).alias("size"), F.xxhash64("letters").alias("key"),
-                                                     F.xxhash64(F.substring("letters", 2, size)).alias("ending"), "n", "total", "kinds"))
-        letters = letters.groupBy(F.substring("letters", 2, size).alias("letters")).agg(F.count("*").alias("n"), F.max("taught").alias("taught"))
-    return reduce(DataFrame.union, tables)
+    shorter = F.expr("substring(letters, 2)")
+    endings = (letters.select("taught", "n", F.expr(f"explode(transform(sequence(1, {ORDER}), i -> substring(letters, i)))").alias("letters"))
+               .groupBy("letters").agg(F.max("taught").alias("taught"), F.sum("n").alias("n")))
+    seen = F.when(F.length("letters") == ORDER, F.col("n")).otherwise(0)
+    counted = (endings.select(F.explode(F.array(F.struct("letters", "taught", seen.alias("n")),
+                                                F.struct(shorter.alias("letters"), F.lit(False).alias("taught"), F.lit(1).cast("long").alias("n")))))
+               .select("col.*").where("letters != ''").groupBy("letters").agg(F.max("taught").alias("taught"), F.sum("n").alias("n")))
+    context = Window.partitionBy(F.expr("substring(letters, 1, length(letters) - 1)"))
+    return (counted.withColumn("total", F.sum("n").over(context)).withColumn("kinds", F.count("*").over(context)).where("taught")
+            .select(F.length("letters").alias("size"), F.xxhash64("letters").alias("key"), F.xxhash64(shorter).alias("ending"), "n", "total", "kinds"))
 
 
 def _smoothed(counts: pd.DataFrame) -> pd.Series:
@@ -218,11 +219,11 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
     letters = staged(words.mapInPandas(_letter_counts, "letters string, " + COUNTS).groupBy("letters").agg(*add)
                      .withColumn("taught", F.greatest(*CLASSES) > 0), "letter-counts")
     strings = letters.where("taught").select(F.xxhash64("letters").alias("key"), F.xxhash64(F.substring("letters", 1, ORDER - 1)).alias("context"),
-                                             *CLASSES).toPandas()
+                                             *CLASSES).toArrow().to_pandas()
     toxic, ordinary = [[strings[f"{k}_{i}"].to_numpy() for i in (0, 1)] for k in ("toxic", "ordinary")]
     if not sum(n.sum() for n in toxic) or not sum(n.sum() for n in ordinary):
         return ToxicityModel(LetterRatios(np.array([], dtype=np.int64), np.array([], dtype=np.float32)), 1.0, -5.0)
-    shared = _smoothed(_shared_counts(letters.select("letters", "n", "taught")).toPandas()).reindex(strings.key).to_numpy()
+    shared = _smoothed(_shared_counts(letters.select("letters", "n", "taught")).toArrow().to_pandas()).reindex(strings.key).to_numpy()
     halves = spark.sparkContext.broadcast([letter_ratios(strings, toxic[1 - i], ordinary[1 - i], shared) for i in (0, 1)])
 
     def tested(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -230,7 +231,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
         for frame in frames:
             yield pd.DataFrame({"ratio": [models[k % 2].of(t) for t, k in zip(frame.text, frame.kind)], "toxic": frame.kind < 2})
 
-    seen = known.mapInPandas(tested, "ratio double, toxic boolean").toPandas()
+    seen = known.mapInPandas(tested, "ratio double, toxic boolean").toArrow().to_pandas()
     halves.unpersist()
     slope, intercept = _logistic(seen.ratio.to_numpy(), seen.toxic.to_numpy().astype(float))
     return ToxicityModel(letter_ratios(strings, sum(toxic), sum(ordinary), shared), slope, intercept)
