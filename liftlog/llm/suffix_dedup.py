@@ -5,15 +5,17 @@ least hash of the short strings in it, so equal strings are filed under equal
 keys and neighbouring ones mostly share a key and travel as one stretch of
 text. Keys that a single document uses are left out. The stretches of the other
 keys are dealt to shards by key, and those of keys with more text than a shard
-holds string by string, each by its own hash. Each shard sorts its suffixes by prefix
-doubling until equal 50-byte strings are known, and reports what an earlier
-document has as well.
+holds string by string, each by its own hash. Each shard builds its suffix array,
+takes neighbours with 50 bytes in common for equal strings, and reports what an
+earlier document has as well. Where a key goes on in the next shard, that shard
+looks its strings up among the sorted ones before it by binary search.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ GRAM = 16
 #: A bit that two keys share lets needless text through to the shards, never too little.
 FILTER_BITS = 1 << 28
 SHARD_BYTES = 4 << 20
+#: The least numbers of one byte, two bytes and so on up to eight.
+BYTE_VALUES = np.array([1 << 8 * i for i in range(8)], np.uint64)
 SPANS = "doc_id long, start long, end long"
 
 
@@ -101,70 +105,143 @@ def _shared_text(shared: Broadcast):
     return shared_text
 
 
-def _ranked(keys: np.ndarray) -> np.ndarray:
-    """The rank of each key among the distinct ones."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    ranks = np.empty(len(keys), np.uint64)
-    ranks[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-    return ranks
+def suffix_order(words: np.ndarray) -> np.ndarray:
+    """Positions of a text in the order of the suffixes that start there.
 
-
-def equal_strings(text: bytes, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """Ranks of the strings of ``length`` (16 to 64) bytes at ``starts``, equal for equal strings.
-
-    Sorted suffixes are refined by doubling: the order by the first h bytes,
-    taken at a position and h bytes on, gives the order by the first 2h.
+    ``words`` holds the eight bytes from each position on. Larsson and
+    Sadakane's refinement: suffixes sorted by their first h bytes are sorted by
+    2h with the ranks found h bytes on, and only those still tied are sorted again.
+    """
+    size = len(words)
+    order = np.argsort(words)
+    places = np.arange(size)
+    ranks = np.empty(size + 1, np.uint64)
+    ranks[size] = size  # the end comes last, as no byte of the text is greater than its terminator
+    members, keys, depth = order, words[order], 8
+    while len(places):
+        starts = np.concatenate([[True], keys[1:] != keys[:-1]])
+        ranks[members] = np.maximum.accumulate(np.where(starts, places, 0))
+        places = places[~(starts & np.append(starts[1:], True))]
+        members = order[places]
+        keys = ranks[members] << np.uint64(32) | ranks[np.minimum(members + depth, size)]
+        by = np.argsort(keys)
+        members, keys = members[by], keys[by]
+        order[places] = members
+        depth *= 2
+    return order
+
+
+def shares_prefix(words: np.ndarray, order: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which ``wanted`` positions have LENGTH bytes in common with the suffix before theirs in ``order``.
+
+    ``words`` goes on for 2 * LENGTH positions after the text. Kasai's rule:
+    from one position to the next, the common prefix gets shorter by one byte
+    at most. So most positions are settled by one a few bytes before them.
     """
-    data = np.frombuffer(text + bytes(2 * length), np.uint8)
-    ranks, known = _ranked(_words(data)[:len(text)]), 8
-    while 2 * known < length:
-        later = np.concatenate([ranks[known:], np.zeros(min(known, len(ranks)), np.uint64)])[:len(ranks)]
-        ranks, known = _ranked(ranks << np.uint64(32) | later), 2 * known
-    return _ranked(ranks[starts] << np.uint64(32) | ranks[starts + length - known])
+    size, step = len(order), 16
+    before = np.empty(size, np.int64)
+    before[order[1:]] = order[:-1]
+    before[order[0]] = size
+    common = np.zeros(size, np.int64)
+
+    def compare(at: np.ndarray) -> None:
+        at = at[wanted[at] & (common[at] < LENGTH)]
+        while len(at):
+            differ = words[at + common[at]] ^ words[before[at] + common[at]]
+            equal = 8 - np.searchsorted(BYTE_VALUES, differ, "right")
+            common[at] += equal
+            at = at[(equal == 8) & (common[at] < LENGTH + 16)]
+
+    compare(np.arange(0, size, step))
+    while step > 1:
+        step //= 2
+        at = np.arange(step, size, 2 * step)
+        common[at] = np.maximum(common[at - step] - step, 0)
+        compare(at)
+    return wanted & (common >= LENGTH)
+
+
+@dataclass
+class KnownStrings:
+    """Sorted distinct strings of one key and the first document that has each."""
+
+    key: int | None
+    strings: np.ndarray
+    docs: np.ndarray
+
+    def find(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each string stands or belongs, and whether it is there."""
+        at = np.searchsorted(self.strings, strings)
+        there = at < len(self.strings)
+        there[there] = self.strings[at[there]] == strings[there]
+        return at, there
+
+    def merged(self, strings: np.ndarray, docs: np.ndarray) -> KnownStrings:
+        """These strings and those of later documents, which are sorted too."""
+        at, there = self.find(strings)
+        return KnownStrings(self.key, np.insert(self.strings, at[~there], strings[~there]), np.insert(self.docs, at[~there], docs[~there]))
+
+
+def _none_known(key: int | None = None) -> KnownStrings:
+    return KnownStrings(key, np.empty(0, f"S{LENGTH}"), np.empty(0, np.int64))
+
+
+def _shard_repeats(rows: pd.DataFrame, known: KnownStrings) -> tuple[pd.DataFrame, KnownStrings]:
+    """Spans to remove from a shard's rows, and the strings of its last key, which may go on in the next shard."""
+    later = (rows.doc_id > rows.groupby(["key", "stretch"], sort=False).doc_id.transform("min")).to_numpy()
+    copies, rows = rows[later], rows[~later]
+    last = int(rows.key.iloc[-1])
+    # A key that one document alone still uses has nothing to compare.
+    by_key = rows.groupby("key", sort=False).doc_id
+    rows = rows[(by_key.transform("min") != by_key.transform("max")) | rows.key.isin([last, known.key])]
+    sizes = rows.stretch.str.len().to_numpy(np.int64) + 1
+    offsets = np.cumsum(sizes) - sizes
+    # No text in UTF-8 has the byte that ends each stretch.
+    text = b"".join(part for stretch in rows.stretch for part in (stretch, b"\xff"))
+    words = _words(np.frombuffer(text + b"\xff" * (2 * LENGTH + 7), np.uint8))
+    row = np.repeat(np.arange(len(rows)), sizes)
+    whole = np.arange(len(text)) + LENGTH < (offsets + sizes)[row]
+    order = suffix_order(words[:len(text)])
+    shared = shares_prefix(words, order, whole)
+    order = order[whole[order]]
+    heads = np.flatnonzero(~shared[order])
+    docs, keys = rows.doc_id.to_numpy(np.int64)[row], rows.key.to_numpy(np.int64)[row]
+    earliest = np.minimum.reduceat(docs[order], heads)
+
+    def strings_of(key: int) -> tuple[np.ndarray, np.ndarray]:
+        mine = np.flatnonzero(keys[order[heads]] == key)
+        windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), LENGTH)
+        return mine, windows[order[heads[mine]]].view(f"S{LENGTH}")[:, 0]
+
+    if known.key is not None:
+        mine, strings = strings_of(known.key)
+        at, there = known.find(strings)
+        earliest[mine[there]] = np.minimum(earliest[mine[there]], known.docs[at[there]])
+    mine, strings = strings_of(last)
+    following = (known if known.key == last else _none_known(last)).merged(strings, earliest[mine])
+    first = np.repeat(earliest, np.diff(np.append(heads, len(order))))
+    found = np.sort(order[first < docs[order]])
+    breaks = np.flatnonzero(np.diff(found) != 1)
+    begin, end = found[np.append(0, breaks + 1)[:len(found)]], found[np.append(breaks, len(found) - 1)[:len(found)]]
+    moved = (rows.start.to_numpy(np.int64) - offsets)[row[begin]]
+    spans = pd.DataFrame({"doc_id": np.concatenate([docs[begin], copies.doc_id]),
+                          "start": np.concatenate([begin + moved, copies.start]),
+                          "end": np.concatenate([end + moved + LENGTH, copies.start + copies.stretch.str.len()])})
+    return spans.astype("int64"), following
 
 
 def _repeats(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated parts of stretches, which come sorted by key and doc_id."""
-    held: list[pd.DataFrame] = []
-
-    def shard(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-        """Spans to remove, and the rows of each distinct stretch in the first document that has it."""
-        later = (rows.doc_id > rows.groupby(["key", "stretch"], sort=False).doc_id.transform("min")).to_numpy()
-        first, rest = rows[~later], rows[later]
-        sizes = first.stretch.str.len().to_numpy(np.int64)
-        counts = sizes - LENGTH + 1
-        offsets = np.cumsum(sizes) - sizes
-        row = np.repeat(np.arange(len(first)), counts)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        strings = equal_strings(b"".join(first.stretch), offsets[row] + within)
-        docs = first.doc_id.to_numpy(np.int64)[row]
-        earliest = np.full(int(strings.max(initial=0)) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(earliest, strings.astype(np.int64), docs)
-        known = np.flatnonzero(earliest[strings.astype(np.int64)] < docs)
-        breaks = np.flatnonzero((np.diff(known) != 1) | (np.diff(row[known]) != 0))
-        begin = known[np.concatenate([[0], breaks + 1]).astype(np.int64)] if len(known) else known
-        end = known[np.concatenate([breaks, [len(known) - 1]]).astype(np.int64)] if len(known) else known
-        start = first.start.to_numpy(np.int64)[row]
-        spans = pd.DataFrame({"doc_id": np.concatenate([docs[begin], rest.doc_id]),
-                              "start": np.concatenate([start[begin] + within[begin], rest.start]),
-                              "end": np.concatenate([start[end] + within[end] + LENGTH, rest.start + rest.stretch.str.len()])})
-        return spans.astype("int64"), first
-
-    size = 0
+    held, size, known = [], 0, _none_known()
     for frame in frames:
         held.append(frame)
         size += int(frame.stretch.str.len().sum())
         if size > SHARD_BYTES:
-            rows = pd.concat(held, ignore_index=True)
-            open_key = rows.key.iloc[-1]
-            spans, first = shard(rows)
+            spans, known = _shard_repeats(pd.concat(held, ignore_index=True), known)
             yield spans
-            # The last key may go on: its distinct stretches are compared with those of the next shard.
-            held = [first[first.key == open_key]]
-            size = int(held[0].stretch.str.len().sum())
-    if held:
-        yield shard(pd.concat(held, ignore_index=True))[0]
+            held, size = [], 0
+    if sum(map(len, held)):
+        yield _shard_repeats(pd.concat(held, ignore_index=True), known)[0]
 
 
 def shared_stretches(texts: DataFrame) -> DataFrame:
