@@ -32,6 +32,8 @@ GRAM = 16
 #: A bit that two keys share lets needless text through to the shards, never too little.
 FILTER_BITS = 1 << 28
 SHARD_BYTES = 4 << 20
+#: Text hashed, and stretches sent on, at once.
+BLOCK_BYTES = 1 << 18
 #: The least numbers of one byte, two bytes and so on up to eight.
 BYTE_VALUES = np.array([1 << 8 * i for i in range(8)], np.uint64)
 SPANS = "doc_id long, start long, end long"
@@ -42,11 +44,8 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - 7,), ">u8", data, strides=(1,)).astype(np.uint64)
 
 
-def _stretches(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of runs of strings, and where each run starts, with the end of the last one."""
-    count = len(text) - LENGTH + 1
-    if count < 1:
-        return np.empty(0, np.uint64), np.zeros(1, np.int64)
+def _string_keys(text: bytes) -> np.ndarray:
+    """The key of each string of LENGTH bytes."""
     words = _words(np.frombuffer(text, np.uint8))
     least = (words[:len(text) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
     least ^= least >> np.uint64(32)
@@ -58,8 +57,21 @@ def _stretches(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         size *= 2
     if width > size:
         least = np.minimum(least[:size - width], least[width - size:])
-    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    return least[starts], np.append(starts, count)
+    return least
+
+
+def _stretches(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of runs of strings, and where each run starts, with the end of the last one."""
+    count = max(len(text) - LENGTH + 1, 0)
+    keys, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for at in range(0, count, BLOCK_BYTES):  # a long text needs no more memory than a short one
+        found = _string_keys(text[at:at + BLOCK_BYTES + LENGTH - 1])
+        runs = np.concatenate([[0], np.flatnonzero(found[1:] != found[:-1]) + 1])
+        keys.append(found[runs])
+        starts.append(runs + at)
+    every, begin = np.concatenate(keys), np.concatenate(starts)
+    new = np.concatenate([[True], every[1:] != every[:-1]])[:len(every)]
+    return every[new], np.append(begin[new], count)
 
 
 def _keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,7 +109,7 @@ def _shared_text(shared: Broadcast):
                 for key, start, end in _parts(text, bits, large):
                     rows.append((key, doc_id, start, text[start:end]))
                     size += end - start
-                    if size > SHARD_BYTES:
+                    if size > BLOCK_BYTES:
                         yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "stretch"])
                         rows, size = [], 0
             yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "stretch"])
