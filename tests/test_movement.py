@@ -26,3 +26,15 @@ def test_a_load_moves_rows_once_and_keeps_workouts_together(spark):
     new = store.unseen_rows(batch, stored(spark, ("w1", "Bench", 0, 7, 9.0)))
     assert plan(new).count("Exchange hashpartitioning(workout_id") == 1
     assert sorted((r.workout_id, r.set_index, r.set_weight_lbs) for r in new.collect()) == [("w1", 1, 3.0), ("w2", 0, 4.0)]
+
+
+def test_latest_history_is_picked_without_moving_its_sets(spark, scratch_dir):
+    def row(run, workout, weight, delivered_only=False):
+        return (run, workout, "Push", None, None, 0, "Bench", None, 0, weight, 5, delivered_only, f"a{run}")
+
+    rows = [row(1, "a", 1.0), row(1, "a", None, True), row(1, "b", 2.0), row(1, "b", None, True), row(1, "c", 3.0), row(1, "c", None, True),
+            row(2, "a", 4.0), row(2, "a", None, True), row(2, "b", None, True)]  # run 2 empties "b" and lacks "c"
+    spark.createDataFrame(rows, I.HISTORY_SCHEMA).write.partitionBy("run_id", I.ATTEMPT).parquet(f"{scratch_dir}/history")
+    latest = I.resolve_history(I.read_history(spark, f"{scratch_dir}/history"))
+    assert "hashpartitioning(workout_id" not in plan(latest)
+    assert sorted((r.run_id, r.workout_id, r.set_weight_lbs) for r in latest.collect()) == [(1, "c", 3.0), (2, "a", 4.0)]
