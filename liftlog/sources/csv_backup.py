@@ -29,6 +29,9 @@ _GENERATION_PREFIX = "backup-"
 _READ_NULL_MARKER = "\u0000"
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A file with line breaks inside fields is read by one task.
+_ROWS_PER_FILE = 100_000
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -46,7 +49,7 @@ def export_csv(df: DataFrame, backup_root: str) -> str | None:
         return None
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     path = f"{backup_root.rstrip('/')}/{_GENERATION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.options(**_COMMON).mode("errorifexists").csv(path)
+    df.write.options(**_COMMON).option("maxRecordsPerFile", _ROWS_PER_FILE).mode("errorifexists").csv(path)
     return path
 
 

@@ -38,3 +38,11 @@ def test_latest_history_is_picked_without_moving_its_sets(spark, scratch_dir):
     latest = I.resolve_history(I.read_history(spark, f"{scratch_dir}/history"))
     assert "hashpartitioning(workout_id" not in plan(latest)
     assert sorted((r.run_id, r.workout_id, r.set_weight_lbs) for r in latest.collect()) == [(1, "c", 3.0), (2, "a", 4.0)]
+
+
+def test_backup_files_stay_small(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv_backup, "_ROWS_PER_FILE", 2)
+    rows = stored(spark, *[("w1", "Bench", i, 0, 1.0) for i in range(5)]).coalesce(1)
+    folder = csv_backup.export_csv(rows, scratch_dir)
+    assert len(list(Path(folder).glob("*.csv"))) == 3
+    assert csv_backup.read_csv_backup(spark, folder).exceptAll(rows).count() == 0
