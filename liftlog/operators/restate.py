@@ -26,7 +26,7 @@ TOLERANCE = 1e-9
 
 def raw_history(pages: DataFrame, set_log: DataFrame) -> DataFrame:
     """Set rows of each landed workout's latest version, and the logged rows of all other workouts."""
-    latest = V.latest_versions(pages)
+    latest = C.saved(V.latest_versions(pages), "latest-versions")
     landed = P.flatten_sets(latest).select(*schemas.SET_LOG_COLUMNS)
     others = set_log.join(latest.select(F.col("id").alias("workout_id")), "workout_id", "left_anti")
     return landed.unionByName(others.select(*schemas.SET_LOG_COLUMNS))
@@ -34,7 +34,7 @@ def raw_history(pages: DataFrame, set_log: DataFrame) -> DataFrame:
 
 def restated_sets(pages: DataFrame, set_log: DataFrame) -> DataFrame:
     """All raw history cleaned as a whole, one row per stored key."""
-    return store.first_per_key(C.clean_sets(raw_history(pages, set_log)))
+    return store.first_per_key(C.clean_sets(C.saved(raw_history(pages, set_log), "raw-history")))
 
 
 def _same(field: T.StructField) -> Column:
@@ -55,7 +55,9 @@ def table_changes(old: DataFrame, new: DataFrame, key=schemas.STORED_KEY) -> Dat
     """
     fields = [f for f in schemas.STORED.fields if f.name not in key]
     side = lambda df, name: df.select(*key, F.struct(*[f.name for f in fields]).alias(name))
-    both = side(old, "old").join(side(new, "new"), list(key), "full")
+    # Dealt by the workout alone, the sets of a workout stay together and compress well.
+    rows = side(old, "old").unionByName(side(new, "new"), allowMissingColumns=True).repartition(key[0])
+    both = rows.groupBy(*key).agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("old", "new")])
     change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
                .when(reduce(and_, map(_same, fields)), "unchanged").otherwise("changed"))
     values = both.select(*key, F.coalesce("new", "old").alias("row"), change.alias("change"))

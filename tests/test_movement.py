@@ -28,6 +28,15 @@ def test_a_load_moves_rows_once_and_keeps_workouts_together(spark):
     assert sorted((r.workout_id, r.set_index, r.set_weight_lbs) for r in new.collect()) == [("w1", 1, 3.0), ("w2", 0, 4.0)]
 
 
+def test_restating_moves_both_tables_once(spark):
+    old = stored(spark, ("w1", "Bench", 0, 0, 1.0), ("w1", "Bench", 1, 0, 2.0), ("w2", "Bench", 0, 0, 3.0))
+    new = stored(spark, ("w1", "Bench", 0, 0, 1.0), ("w1", "Bench", 1, 0, 5.0), ("w3", "Bench", 0, 0, 4.0))
+    changes = restate.table_changes(old, new)
+    assert plan(changes).count("Exchange") == 1
+    assert sorted((r.workout_id, r.set_index, r.set_weight_lbs, r.change) for r in changes.collect()) == [
+        ("w1", 0, 1.0, "unchanged"), ("w1", 1, 5.0, "changed"), ("w2", 0, 3.0, "removed"), ("w3", 0, 4.0, "added")]
+
+
 def test_latest_history_is_picked_without_moving_its_sets(spark, scratch_dir):
     def row(run, workout, weight, delivered_only=False):
         return (run, workout, "Push", None, None, 0, "Bench", None, 0, weight, 5, delivered_only, f"a{run}")
