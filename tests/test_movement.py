@@ -28,6 +28,15 @@ def test_a_load_moves_rows_once_and_keeps_workouts_together(spark):
     assert sorted((r.workout_id, r.set_index, r.set_weight_lbs) for r in new.collect()) == [("w1", 1, 3.0), ("w2", 0, 4.0)]
 
 
+def test_a_load_moves_only_rows_of_missing_keys(spark):
+    known = [("w1", "Bench", number, 0, 1.0) for number in (-1, 0, 63, 64, 200)]
+    batch = stored(spark, *known, ("w1", "Bench", 65, 1, 2.0), ("w1", "Bench", -65, 1, 3.0), ("w1", "Squat", 0, 1, 4.0), ("w1", None, 0, 1, 5.0))
+    new = store.unseen_rows(batch, stored(spark, *known, ("w1", None, 0, 0, 9.0)))
+    moved = plan(new).split("Exchange hashpartitioning(workout_id")[1]
+    assert "_missing" in moved and "Union" not in moved  # chosen before they move, without the stored keys
+    assert sorted(r.set_weight_lbs for r in new.collect()) == [2.0, 3.0, 4.0, 5.0]
+
+
 def test_restating_moves_both_tables_once(spark):
     old = stored(spark, ("w1", "Bench", 0, 0, 1.0), ("w1", "Bench", 1, 0, 2.0), ("w2", "Bench", 0, 0, 3.0))
     new = stored(spark, ("w1", "Bench", 0, 0, 1.0), ("w1", "Bench", 1, 0, 5.0), ("w3", "Bench", 0, 0, 4.0))
