@@ -22,8 +22,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
-#: Words remembered by a Python worker before it starts anew.
+#: Words remembered by a Python worker; the half not used for longest is forgotten.
 REMEMBERED_WORDS = 150_000
+#: Pairs of neighbouring tokens remembered before a worker starts anew.
+REMEMBERED_PAIRS = 200_000
+#: Letters from which all prefixes of a word are encoded in turn.
+LONG_WORD = 200
 #: Characters of text whose new words share a trie.
 TRIE_CHARS = 500_000
 #: Up to here the splitting pattern below agrees with the tokenizers library's own.
@@ -70,6 +74,7 @@ class TrieEncoder:
         self.stable: dict[tuple[str, str], bool] = {}
         self.packed |= {t: i.to_bytes(4, "little") for t, i in self.special.items()}
         self.known: dict[str, bytes] = {t: self.packed[t] for t in self.special}
+        self.older: dict[str, bytes] = {}  # words known before, of which those that come again are kept
 
     def merged(self, symbols: list[str], size: int = 1) -> list[str]:
         """Plain byte-pair merging down to ``size`` symbols: the earliest rule first, from left to right."""
@@ -119,13 +124,19 @@ class TrieEncoder:
         self.stable[before, token] = holds
         return holds
 
-    def _last_token(self, text: str, last: list[str], end: str = "") -> str:
-        """The last token of ``text``; ``last`` has that of each of its shorter prefixes."""
-        size, ids, stable = len(text), self.ids, self.stable
+    def _last_token(self, text: str, size: int, last: list[str | None]) -> str:
+        """The last token of ``text``, which has ``size`` letters and may have an end mark.
+
+        ``last`` has that of shorter prefixes, as far as they were needed yet:
+        most prefixes of a word end where no token does.
+        """
+        ids, stable = self.ids, self.stable
         for start in range(max(0, size - self.longest), size):
-            if (token := text[start:] + end) in ids:
-                if (holds := stable.get((last[start], token))) is None:
-                    holds = self._holds(last[start], token)
+            if (token := text[start:]) in ids:
+                if (before := last[start]) is None:
+                    before = last[start] = self._last_token(text[:start], start, last)
+                if (holds := stable.get((before, token))) is None:
+                    holds = self._holds(before, token)
                 if holds:
                     return token
         raise ValueError(f"no encoding for {text!r}")
@@ -140,16 +151,24 @@ class TrieEncoder:
         last, before, packed = [""], "", self.packed
         spelled = [(w if PRINTABLE(w) else "".join(map(self.letters.__getitem__, w.encode())), w) for w in words]
         for text, word in sorted(spelled):
-            depth = next((i for i, (a, b) in enumerate(zip(text, before)) if a != b), min(len(text), len(before)))
-            del last[depth + 1:]
-            for size in range(len(last), len(text)):
-                last.append(self._last_token(text[:size], last))
-            token = self._last_token(text, last, WORD_END)
+            depth = 0
+            for a, b in zip(text, before):
+                if a != b:
+                    break
+                depth += 1
+            last[depth + 1:] = [None] * (len(text) - depth)
+            if len(text) > LONG_WORD:  # from the front, so that no prefix asks for many others
+                for size in range(depth + 1, len(text)):
+                    last[size] = self._last_token(text[:size], size, last)
+            token = self._last_token(text + WORD_END, len(text), last)
             tokens, at = [packed[token]], len(text) + len(WORD_END) - len(token)
             while at:
-                tokens.append(packed[token := last[at]])
+                if (token := last[at]) is None:
+                    token = last[at] = self._last_token(text[:at], at, last)
+                tokens.append(packed[token])
                 at -= len(token)
-            self.known[word] = b"".join(reversed(tokens))
+            tokens.reverse()
+            self.known[word] = b"".join(tokens)
             before = text
 
     def words(self, text: str) -> list[str]:
@@ -176,14 +195,19 @@ class TrieEncoder:
         yield from self._encode_some(waiting)
 
     def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.stable = {t: self.packed[t] for t in self.special}, {}
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.known, self.older = {t: self.packed[t] for t in self.special}, self.known
+        if len(self.stable) > REMEMBERED_PAIRS:
+            self.stable = {}
         split = [self.split_special.split(t) if self.split_special and "<|" in t else [t] for t in texts]
         found = [[[p] if p in self.special else self.words(p) for p in parts] for parts in split]
         new = set()
         for part in chain.from_iterable(found):
             new.update(part)
-        self.learn(new.difference(self.known))
+        new.difference_update(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        self.learn(new - again)
         for parts in found:
             yield b"".join(map(self.known.__getitem__, chain.from_iterable(parts)))
 

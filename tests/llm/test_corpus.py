@@ -28,6 +28,17 @@ def test_tokens_match_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_that_keep_coming_are_encoded_once(monkeypatch):
+    texts = [f"again x{i}yz " + "ab" * 150 * (i == 3) for i in range(20)]  # made up, one with a very long word
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 4)
+    monkeypatch.setattr(bpe, "TRIE_CHARS", 1)
+    ours, learned = bpe.TrieEncoder(VOCABULARY), []
+    monkeypatch.setattr(ours, "learn", lambda words, learn=ours.learn: learned.extend(words := list(words)) or learn(words))
+    found = [np.frombuffer(x, "<i4").tolist() for x in ours.encode_batch(texts)]
+    assert found == [ours.library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert learned.count("again") == 1
+
+
 def test_every_latin_letter_matches_the_library():
     from tokenizers import Tokenizer
     library, letters = Tokenizer.from_file(VOCABULARY), [chr(c) for c in range(0x250)]
