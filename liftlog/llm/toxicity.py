@@ -15,6 +15,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ TOXIC_SHARE = 0.01
 #: Added to every length, so that one doubtful word does not condemn a very short text.
 NEUTRAL_WORDS = 20
 REMEMBERED_WORDS = 200_000
+#: Characters of text whose new words are worked out together.
+GROUP_CHARS = 500_000
 CLASSES = ("toxic_0", "toxic_1", "ordinary_0", "ordinary_1")  # in two halves, each to test what the other taught
 COUNTS = "n long, " + ", ".join(f"{k} long" for k in CLASSES)
 
@@ -150,32 +153,49 @@ class WordRatios(dict):
     def __init__(self, letters: LetterRatios):
         super().__init__()
         self.letters = letters
+        self.older: dict[str, float] = {}  # words known before, of which those that come again are kept
 
     def learn(self, words: Iterable[str]) -> None:
-        """Work out the ratios of many words at once."""
-        if not (words := [w for w in words if w not in self]):
+        """Work out the ratios of many words at once from those of their strings, each looked up once."""
+        words = set(words).difference(self)
+        again = words.intersection(self.older)
+        self.update(zip(again, map(self.older.__getitem__, again)))
+        if not (words := list(words - again)):
             return
-        split = [_strings(w) for w in words]
-        strings = [s for word in split for s in word]
+        split = list(chain.from_iterable(map(_strings, words)))
+        strings = list(dict.fromkeys(split))
+        places = dict(zip(strings, range(len(strings))))
         ratios, known = self.letters.of(_hashes(strings))
         unknown = np.flatnonzero(~known)
         ratios[unknown] = self.letters.of(_hashes(strings[i][:-1] for i in unknown))[0]
-        starts = np.cumsum([0] + [len(word) for word in split[:-1]])
+        ratios = ratios[np.fromiter(map(places.__getitem__, split), np.int64, len(split))]
+        starts = np.cumsum([0] + [len(word) + 1 for word in words[:-1]])
         self.update(zip(words, np.add.reduceat(ratios, starts).tolist()))
 
     def __missing__(self, word: str) -> float:
         self.learn([word])
         return self[word]
 
-    def of(self, text: str) -> float:
-        """How much likelier a text is under the mixture than under the ordinary model, as a log for each word."""
-        words = WORDS.findall(text.lower())
-        self.learn(set(words))
-        ratios = np.fromiter(map(self.__getitem__, words), float, len(words))
-        evidence = np.logaddexp(np.log1p(-TOXIC_SHARE), np.log(TOXIC_SHARE) + ratios).sum()
-        if len(self) > REMEMBERED_WORDS:
+    def of(self, texts: Iterable[str]) -> np.ndarray:
+        """How much likelier each text is under the mixture than under the ordinary model, as a log for each word."""
+        found, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(WORDS.findall(text.lower()))
+            size += len(text)
+            if size >= GROUP_CHARS:
+                found += self._evidence(waiting)
+                waiting, size = [], 0
+        return np.array(found + self._evidence(waiting))
+
+    def _evidence(self, texts: list[list[str]]) -> list[float]:
+        self.learn(chain.from_iterable(texts))
+        ends = np.cumsum([0] + [len(words) for words in texts])
+        ratios = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), float, ends[-1])
+        evidence = np.logaddexp(np.log1p(-TOXIC_SHARE), np.log(TOXIC_SHARE) + ratios)
+        if len(self) > REMEMBERED_WORDS // 2:
+            self.older = dict(self)
             self.clear()
-        return float(evidence) / (len(words) + NEUTRAL_WORDS)
+        return [float(evidence[a:b].sum()) / (b - a + NEUTRAL_WORDS) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
 @dataclass
@@ -229,7 +249,9 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
     def tested(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models = [WordRatios(x) for x in halves.value]
         for frame in frames:
-            yield pd.DataFrame({"ratio": [models[k % 2].of(t) for t, k in zip(frame.text, frame.kind)], "toxic": frame.kind < 2})
+            for i, model in enumerate(models):
+                rows = frame[frame.kind % 2 == i]
+                yield pd.DataFrame({"ratio": model.of(rows.text), "toxic": rows.kind < 2})
 
     seen = known.mapInPandas(tested, "ratio double, toxic boolean").toArrow().to_pandas()
     halves.unpersist()
@@ -246,7 +268,7 @@ def score(documents: DataFrame, text: Column, model: ToxicityModel) -> Column:
     def likelihood(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ratios = WordRatios(held.value)
         for texts in batches:
-            x = np.array([ratios.of(t) for t in texts.fillna("")]) * slope + intercept
+            x = ratios.of(texts.fillna("")) * slope + intercept
             yield pd.Series(1 / (1 + np.exp(-np.clip(x, -500, 500))))
 
     return likelihood(text)

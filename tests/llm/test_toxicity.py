@@ -78,3 +78,19 @@ def test_repeated_labels_teach_once(spark):
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
     once, twice = (toxicity.WordRatios(toxicity.fit(docs, x).letters) for x in (labels, labels.union(labels)))
     assert once["grubnak"] == twice["grubnak"]
+
+
+def test_scores_do_not_depend_on_what_is_remembered(monkeypatch):
+    texts = ["grubnak cat " * i + "mat" * (i % 4) for i in range(12)] + ["", "cat"]
+    words = sorted({w for t in texts for w in t.split()})
+    strings = sorted({s for w in words for s in toxicity._strings(w)})
+    keys = toxicity._hashes(strings)
+    order = keys.argsort()
+    letters = toxicity.LetterRatios(keys[order], (keys[order] % 7 - 3).astype("float32"))
+    whole = toxicity.WordRatios(letters).of(texts)
+    monkeypatch.setattr(toxicity, "REMEMBERED_WORDS", 2)
+    monkeypatch.setattr(toxicity, "GROUP_CHARS", 10)
+    worked_out = []
+    monkeypatch.setattr(toxicity, "_strings", lambda word, split=toxicity._strings: worked_out.append(word) or split(word))
+    assert (toxicity.WordRatios(letters).of(texts) == whole).all()
+    assert worked_out.count("cat") == 1  # a word that keeps coming is not forgotten
