@@ -25,7 +25,7 @@ WORD_END = "</w>"
 #: Words remembered by a Python worker; the half not used for longest is forgotten.
 REMEMBERED_WORDS = 150_000
 #: Pairs of neighbouring tokens remembered before a worker starts anew.
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_PAIRS = 80_000
 #: Letters from which all prefixes of a word are encoded in turn.
 LONG_WORD = 200
 #: Characters of text whose new words share a trie.
