@@ -44,8 +44,8 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Bytes of a character cut in two go with the cut.
     """
-    cut = suffix_dedup.remove_repeated_strings(docs).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(suffix_dedup.whole_characters(F.col("kept")))
+    cut = suffix_dedup.remove_repeated_strings(docs, whole_characters=True).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     return _with_text(cut, text).select(*docs.columns)
 
 

@@ -14,11 +14,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlog.llm.bpe import TrieEncoder
-from liftlog.llm.staging import staged
+from liftlog.llm.staging import returning_memory, staged
 
 CAPACITY = 2048
 #: Rows of one length are numbered in so many groups, so that a common length is not one task's work.
@@ -47,6 +48,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY
     unsigned 32-bit numbers. A null text counts as empty and gives the closing
     id alone; repeated rows give repeated pieces.
     """
+    @returning_memory
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if vocabulary not in _encoders:
             _encoders[vocabulary] = LibraryEncoder(vocabulary)
@@ -130,8 +132,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             used[length] += times
             offset += length
         first += times
-    slots = spark.createDataFrame(pd.DataFrame(slots, columns=["length", "from_rank", "to_rank", "first_sequence", "offset"], dtype="int64"),
-                                  "length long, from_rank long, to_rank long, first_sequence long, offset long")
+    slots = pd.DataFrame(slots, columns=["length", "from_rank", "to_rank", "first_sequence", "offset"], dtype="int64")
+    slots = spark.createDataFrame(pa.Table.from_pandas(slots, preserve_index=False))  # Spark reads Arrow without Python workers
     before = Window.partitionBy("length").orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
     lanes = sizes.select("length", "_lane", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     in_lane = F.row_number().over(Window.partitionBy("length", "_lane").orderBy("doc_id", "piece"))

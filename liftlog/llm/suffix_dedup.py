@@ -20,10 +20,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlog.llm.staging import staged
+from liftlog.llm.staging import returning_memory, staged
 
 LENGTH = 50
 #: Bytes hashed for a key; every string of LENGTH bytes holds LENGTH - GRAM + 1 of them.
@@ -74,6 +74,7 @@ def _stretches(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return every[new], np.append(begin[new], count)
 
 
+@returning_memory
 def _keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         found, sizes = [np.empty(0, np.uint64)], [np.empty(0)]
@@ -100,6 +101,7 @@ def _parts(text: bytes, bits: np.ndarray, large: np.ndarray) -> Iterator[tuple[i
 
 
 def _shared_text(shared: Broadcast):
+    @returning_memory
     def shared_text(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits, large = shared.value
         for frame in frames:
@@ -242,6 +244,7 @@ def _shard_repeats(rows: pd.DataFrame, known: KnownStrings) -> tuple[pd.DataFram
     return spans.astype("int64"), following
 
 
+@returning_memory
 def _repeats(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated parts of stretches, which come sorted by key and doc_id."""
     held, size, known = [], 0, _none_known()
@@ -292,35 +295,35 @@ def _merged(spans: list) -> list[tuple[int, int]]:
     return out
 
 
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+def _cut(texts: pd.Series, spans: pd.Series, whole_characters: bool) -> pd.DataFrame:
     rows = []
     for text, removed in zip(texts.fillna(""), spans):
         data, gone = text.encode(), _merged(removed) if removed is not None else []
         edges = [0, *[x for span in gone for x in span], len(data)]
         kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-        rows.append((len(data), len(data) - len(kept), len(gone), kept))
+        n_removed = len(data) - len(kept)
+        if whole_characters:
+            kept = kept.decode("utf-8", "ignore").encode()
+        rows.append((len(data), n_removed, len(gone), kept))
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def whole_characters(data: Column) -> Column:
-    """UTF-8 bytes as text, without what is left of characters that were cut in two."""
-    @F.pandas_udf("string")
-    def text(batch: pd.Series) -> pd.Series:
-        return pd.Series([d.decode("utf-8", "ignore") for d in batch], dtype="str")
-
-    return text(data)
-
-
-def remove_repeated_strings(documents: DataFrame) -> DataFrame:
+def remove_repeated_strings(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``documents`` (doc_id, text and any more columns) with what earlier ones do not hold.
 
     Adds n_bytes, n_removed, n_spans (maximal removed runs) and kept, the
     remaining bytes of the text. Null texts count as empty, rows without a
     doc_id are kept whole, and rows that share a doc_id count as one document
-    and lose the same bytes.
+    and lose the same bytes. With ``whole_characters``, kept is valid UTF-8: it
+    lacks what is left of characters that were cut in two.
     """
     spans = staged(repeated_spans(documents), "repeated-spans")
     gone = staged(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_spans")), "removed-spans")
     rows = documents.drop("n_bytes", "n_removed", "n_spans", "kept").join(gone, "doc_id", "left")
-    cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
+
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    def cut(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+        return _cut(texts, removed, whole_characters)
+
+    cut = cut.asNondeterministic()  # else a filter on the result cuts all texts again, in more Python workers
     return rows.withColumn("_cut", cut("text", "_spans")).select("*", "_cut.*").drop("_cut", "_spans")

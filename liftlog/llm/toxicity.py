@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlog.llm.staging import staged
+from liftlog.llm.staging import returning_memory, staged
 
 WORDS = re.compile(r"\w+")
 ORDER = 6
@@ -47,6 +47,7 @@ def _strings(word: str) -> list[str]:
     return [spelled[i:i + ORDER] for i in range(len(word) + 1)]
 
 
+@returning_memory
 def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Count words in all texts and in those of each class and half."""
     def table() -> pd.DataFrame:
@@ -64,6 +65,7 @@ def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield table()
 
 
+@returning_memory
 def _letter_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Split counted words into counted strings of letters."""
     for frame in frames:
@@ -246,6 +248,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
     shared = _smoothed(_shared_counts(letters.select("letters", "n", "taught")).toArrow().to_pandas()).reindex(strings.key).to_numpy()
     halves = spark.sparkContext.broadcast([letter_ratios(strings, toxic[1 - i], ordinary[1 - i], shared) for i in (0, 1)])
 
+    @returning_memory
     def tested(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models = [WordRatios(x) for x in halves.value]
         for frame in frames:
@@ -265,6 +268,7 @@ def score(documents: DataFrame, text: Column, model: ToxicityModel) -> Column:
     slope, intercept = model.slope, model.intercept
 
     @F.pandas_udf("double")
+    @returning_memory
     def likelihood(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ratios = WordRatios(held.value)
         for texts in batches:

@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from liftlog.llm import bpe, line_dedup, main_text, merkle, nearest, packing, simhash, suffix_dedup, toxicity
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -182,3 +183,12 @@ def test_unlabelled_documents_teach_how_common_a_word_is(spark):
     few, many = (toxicity.WordRatios(toxicity.fit(docs, labels).letters) for docs in (labelled, more))
     assert many["zorvex"] < few["zorvex"] - 1
     assert many["grubnak"] >= few["grubnak"]
+
+
+def test_texts_are_cut_once_when_results_are_filtered(spark):
+    passage = " a made up passage of more than fifty bytes that all of the documents have"
+    docs = spark.createDataFrame([(1, "ĩ" + passage), (2, "x é" + passage + " end"), (3, passage)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_repeated_strings(spark, docs, "")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    # The first letters share their second byte, which goes with the passage; so what is left of the é goes too.
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: "ĩ" + passage, 2: "x  end"}
